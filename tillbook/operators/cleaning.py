@@ -9,8 +9,11 @@ The steps run in a fixed order, and the counts after each depend on it:
 5. parse the invoice date; 6. turn the customer number into its label;
 7. fill a missing description with the most frequent one of its product.
 
-Feed order is (src_file, src_line). Inputs must have NaN already read as NULL
-(:func:`tillbook.sources.retail.null_nans`).
+Feed order is (src_file, src_line). NaN counts as NULL. The repeat step
+compares NaN-free values, so its input must have NaN read as NULL
+(:func:`tillbook.sources.retail.null_nans`); the full cleaning may take the
+raw columns, because its filters drop every NaN customer or price first and
+can then reach the Parquet scan as pushed filters.
 """
 
 from __future__ import annotations
@@ -33,9 +36,11 @@ def dedup_exact(
 
     NULL equals NULL and text is compared exactly. The first line is the one
     with the smallest ``order``; its position is kept, so later steps can
-    still ask which line came first. A hash aggregate with a map-side partial
-    step: a set of copies, however large, shrinks to one row per task before
-    the shuffle.
+    still ask which line came first. The aggregate has a map-side partial
+    step, so a set of copies, however large, shrinks to one row per task
+    before the shuffle. (Its buffer holds the file name, a string, so Spark
+    runs it sort-based; it spills instead of failing when a task's groups
+    outgrow memory.)
     """
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
     return df.groupBy(*columns).agg(first).select(
@@ -88,7 +93,9 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     """Steps 1-4: distinct lines that name a customer, with positive quantity and price.
 
     The three filters test grouping columns of the distinct step, so Catalyst
-    moves them below the aggregate and drops rows before the shuffle.
+    moves them below the aggregate, into the Parquet scan, and drops rows
+    before the shuffle. Filtering first cannot change the result: copies of a
+    line share the tested values. ``raw`` may still hold NaN.
     """
     lines = dedup_exact(raw)
     lines = drop_missing_customer(lines)
@@ -137,7 +144,7 @@ def impute_group_mode(
 
 
 def clean_lines(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
-    """All cleaning steps: raw lines (NaN as NULL) -> clean lines.
+    """All cleaning steps: raw lines (NaN allowed) -> clean lines.
 
     Columns: the eight data columns with typed InvoiceDate and text
     CustomerID, plus src_file and src_line of the kept line.

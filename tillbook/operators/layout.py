@@ -9,7 +9,9 @@ on a laid-out table as on the plain one.
 * by customer: rows range-partitioned and sorted by ``customer_id`` so each
   file and row group covers a narrow key range;
 * by product: rows range-partitioned by ``stock_code`` plus a Bloom filter on
-  it, which also answers lookups of codes that fall inside a range;
+  it, which also answers lookups of codes that fall inside a range (Parquet
+  keeps no filter for a chunk that is wholly dictionary-encoded; the
+  dictionary answers the lookup then);
 * by month: one folder per invoice month; a date-range reader adds the
   month predicate so only the months in range are listed and read.
 
@@ -49,8 +51,14 @@ def _bloom(column: str) -> dict[str, str]:
     return {f"parquet.bloom.filter.enabled#{column}": "true"}
 
 
-def _write(df: DataFrame, path: str, options: dict[str, str], partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("errorifexists").option("parquet.block.size", str(ROW_GROUP_BYTES))
+def _write(
+    df: DataFrame,
+    path: str,
+    options: dict[str, str],
+    partition_by: tuple[str, ...] = (),
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> None:
+    writer = df.write.mode("errorifexists").option("parquet.block.size", str(row_group_bytes))
     for key, value in options.items():
         writer = writer.option(key, value)
     if partition_by:
@@ -81,21 +89,21 @@ def by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def write_by_customer(fact: DataFrame, path: str) -> None:
-    _write(by_customer(fact), path, {})
+def write_by_customer(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
+    _write(by_customer(fact), path, {}, row_group_bytes=row_group_bytes)
 
 
-def write_by_product(fact: DataFrame, path: str) -> None:
-    _write(by_product(fact), path, _bloom("stock_code"))
+def write_by_product(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
+    _write(by_product(fact), path, _bloom("stock_code"), row_group_bytes=row_group_bytes)
 
 
-def write_by_month(fact: DataFrame, path: str) -> None:
-    _write(by_month(fact), path, {}, ("month",))
+def write_by_month(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
+    _write(by_month(fact), path, {}, ("month",), row_group_bytes)
 
 
-def write_fact_layout(fact: DataFrame, path: str) -> None:
+def write_fact_layout(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
     """All three at once: month folders, customer order inside, Bloom filter on product."""
-    _write(by_month(fact), path, _bloom("stock_code"), ("month",))
+    _write(by_month(fact), path, _bloom("stock_code"), ("month",), row_group_bytes)
 
 
 def read_fact(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame:

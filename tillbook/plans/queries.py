@@ -34,13 +34,13 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_sales(cleaning.clean_lines(raw_lines(spark, data_dir)))
+    return star.fact_sales(cleaning.clean_lines(read_retail_raw(spark, data_dir)))
 
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     """A new warehouse with this data folder cleaned and loaded."""
     wh = _warehouse(spark, name)
-    clean = jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    clean = jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
     jobs.load_star_schema(wh, clean, DEFAULT_RUN_TS)
     return wh
 
@@ -68,7 +68,7 @@ def filter_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_invoice_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice timestamps of the lines that survive cleaning."""
-    kept = cleaning.parse_invoice_date(cleaning.kept_lines(raw_lines(spark, data_dir)))
+    kept = cleaning.parse_invoice_date(cleaning.kept_lines(read_retail_raw(spark, data_dir)))
     return kept.select(*POSITION_COLUMNS, F.col("InvoiceDate").alias("invoice_date"))
 
 
@@ -79,13 +79,13 @@ def normalize_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product code, the description that fills its missing ones."""
-    return cleaning.description_modes(cleaning.kept_lines(raw_lines(spark, data_dir)))
+    return cleaning.description_modes(cleaning.kept_lines(read_retail_raw(spark, data_dir)))
 
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines, written once to a new warehouse and read back."""
     wh = _warehouse(spark, "clean_feed")
-    return jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    return jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
 
 
 def cleaning_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +95,11 @@ def cleaning_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- star schema ------------------------------------------------------------
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_customers(cleaning.clean_lines(raw_lines(spark, data_dir)))
+    return star.dim_customers(cleaning.clean_lines(read_retail_raw(spark, data_dir)))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_products(cleaning.clean_lines(raw_lines(spark, data_dir)))
+    return star.dim_products(cleaning.clean_lines(read_retail_raw(spark, data_dir)))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both dimensions and the fact table; their row counts."""
     wh = _warehouse(spark, "load_star_schema")
-    clean = jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    clean = jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
     return jobs.load_star_schema(wh, clean, DEFAULT_RUN_TS)
 
 
@@ -139,14 +139,14 @@ def csv_feed_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines written as headed CSV files, read back as text fields."""
     path = job_folder(spark, "csv_export_clean")
-    csv_files.write_clean_csv(cleaning.clean_lines(raw_lines(spark, data_dir)), path)
+    csv_files.write_clean_csv(cleaning.clean_lines(read_retail_raw(spark, data_dir)), path)
     return csv_files.read_csv_fields(spark, path)
 
 
 def csv_read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported clean files read back with the clean schema and export order."""
     path = job_folder(spark, "csv_read_clean")
-    csv_files.write_clean_csv(cleaning.clean_lines(raw_lines(spark, data_dir)), path)
+    csv_files.write_clean_csv(cleaning.clean_lines(read_retail_raw(spark, data_dir)), path)
     return csv_files.read_clean_csv(spark, path)
 
 
@@ -184,7 +184,7 @@ def quality_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven checks on a fresh load, appended to the earlier history."""
     wh = _warehouse(spark, "quality_check_run")
     jobs.seed_history(wh, jobs.QUALITY_LOG, read_table(spark, data_dir, "quality_runs"))
-    clean = jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    clean = jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
     jobs.load_star_schema(wh, clean, DEFAULT_RUN_TS)
     return jobs.quality_check_run(wh, DEFAULT_RUN_TS)
 
@@ -193,7 +193,7 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality log after this run's report is appended."""
     wh = _warehouse(spark, "quality_history")
     jobs.seed_history(wh, jobs.QUALITY_LOG, read_table(spark, data_dir, "quality_runs"))
-    clean = jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    clean = jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
     jobs.load_star_schema(wh, clean, DEFAULT_RUN_TS)
     jobs.quality_check_run(wh, DEFAULT_RUN_TS)
     return jobs.quality_log(wh)
@@ -208,7 +208,7 @@ def quality_failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines kept as an immutable version and read back."""
     wh = _warehouse(spark, "archive_snapshot")
-    clean = jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    clean = jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
     return jobs.archive_snapshot(wh, clean, DEFAULT_RUN_TS)
 
 
@@ -216,14 +216,14 @@ def refresh_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier registry with the three star tables upserted."""
     wh = _warehouse(spark, "refresh_metadata")
     jobs.seed_history(wh, jobs.METADATA, read_table(spark, data_dir, "registry_prior"))
-    clean = jobs.clean_feed(wh, raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+    clean = jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
     jobs.load_star_schema(wh, clean, DEFAULT_RUN_TS)
     return jobs.refresh_metadata(wh, DEFAULT_RUN_TS)
 
 
 # -- summaries and lookups --------------------------------------------------
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaning.clean_lines(raw_lines(spark, data_dir))
+    clean = cleaning.clean_lines(read_retail_raw(spark, data_dir))
     return summaries.sales_by_country(star.fact_sales(clean), star.dim_customers(clean))
 
 
@@ -289,7 +289,7 @@ def apply_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- approximate counts -----------------------------------------------------
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_lines(spark, data_dir)
+    raw = read_retail_raw(spark, data_dir)
     kept = cleaning.filter_positive_price(
         cleaning.filter_positive_quantity(cleaning.drop_missing_customer(raw))
     )
@@ -306,7 +306,7 @@ def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "etl_full_refresh")
     return jobs.etl_full_refresh(
         wh,
-        raw_lines(spark, data_dir),
+        read_retail_raw(spark, data_dir),
         DEFAULT_RUN_TS,
         registry_prior=read_table(spark, data_dir, "registry_prior"),
         quality_prior=read_table(spark, data_dir, "quality_runs"),
