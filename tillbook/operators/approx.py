@@ -38,8 +38,13 @@ def approx_dimension_sizes(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_repeat_share(lines: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Exact rows, estimated distinct lines and the share of surplus repeats."""
+def approx_repeat_share(lines: DataFrame, rsd: float = 0.008) -> DataFrame:
+    """Exact rows, estimated distinct lines and the share of surplus repeats.
+
+    ``rsd = 0.008`` gives a sketch of 2^15 registers (standard error about
+    0.6%), so a 2% bound holds with a wide margin; finer settings grow the
+    per-task buffer fourfold per step and slow every partial aggregate.
+    """
     row = lines.agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(line_identity(), rsd).cast("bigint").alias("distinct_lines"),
