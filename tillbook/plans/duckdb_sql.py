@@ -335,6 +335,38 @@ SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (
   UNION ALL SELECT 'cache_sales_by_month', count(*) FROM by_month
 )"""
 
+# Export lines split into fields by a regular expression (quoted fields may hold
+# commas; a doubled quote inside stands for one), tokens nulled, numbers typed.
+FEED_LINES_CTES = """
+feed_fields AS (
+  SELECT src_file, src_line,
+         list_transform(
+           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+           lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END
+         ) AS f
+  FROM feed_text WHERE src_line > 1 AND trim(line) <> ''
+),
+feed_text_fields AS (
+  SELECT src_file, src_line,
+         list_transform(f, lambda x: CASE WHEN x IN ('', 'NA', 'N/A', 'nan', 'NaN', 'NULL', 'None', '#N/A') THEN NULL ELSE x END) AS f
+  FROM feed_fields
+),
+feed_raw AS (
+  SELECT f[1] AS InvoiceNo, f[2] AS StockCode, f[3] AS Description, TRY_CAST(f[4] AS BIGINT) AS Quantity,
+         f[5] AS InvoiceDate,
+         CASE WHEN isnan(TRY_CAST(f[6] AS DOUBLE)) THEN NULL ELSE TRY_CAST(f[6] AS DOUBLE) END AS UnitPrice,
+         CASE WHEN isnan(TRY_CAST(f[7] AS DOUBLE)) THEN NULL ELSE TRY_CAST(f[7] AS DOUBLE) END AS CustomerID,
+         f[8] AS Country, src_file, src_line, CAST(NULL AS TIMESTAMP) AS received_at
+  FROM feed_text_fields
+)"""
+
+CSV_FEED_SCAN = f"""{_with(FEED_LINES_CTES)}
+SELECT * EXCLUDE (received_at) FROM feed_raw"""
+
+CSV_FEED_TO_CLEAN = f"""{_with(FEED_LINES_CTES, CLEAN_CTES.replace("FROM retail_raw", "FROM feed_raw"))}
+SELECT * FROM clean"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "dedup_exact": DEDUP_EXACT,
@@ -377,4 +409,6 @@ BY_QUERY = {
     "layout_by_month": LAYOUT_BY_MONTH,
     "apply_fact_layout": APPLY_FACT_LAYOUT,
     "etl_full_refresh": ETL_FULL_REFRESH,
+    "csv_feed_scan": CSV_FEED_SCAN,
+    "csv_feed_to_clean": CSV_FEED_TO_CLEAN,
 }
