@@ -23,9 +23,10 @@ def nan_to_null(c: str | Column) -> Column:
 
     Spark (like SQL engines) orders NaN above every number, so ``NaN > 0`` is
     true. The feed treats NaN as a missing value, so it is nulled at the source.
+    ``nanvl`` names its input once, so an expensive input (a parsed field) is
+    not computed twice when Catalyst inlines it.
     """
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
+    return F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
 
 
 def customer_label(c: str | Column) -> Column:

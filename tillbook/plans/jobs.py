@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from tillbook.operators import layout, metadata, quality, star, summaries
 from tillbook.operators.cleaning import clean_lines
-from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA
+from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA
 from tillbook.sources.warehouse import Warehouse, run_tag
 
+LANDED_LINES = "landed_lines"
 CLEAN_LINES = "clean_lines"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -34,6 +35,7 @@ CACHE_BY_MONTH = "cache_sales_by_month"
 # Tag of history carried over from before the first run; sorts before every run tag.
 PRIOR_TAG = "00000000T000000000000"
 
+RAW_LINE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "received_at"])
 SNAPSHOT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("version_ts", T.TimestampNTZType())])
 
 _FACT_OPTIONS = {
@@ -42,6 +44,18 @@ _FACT_OPTIONS = {
 }
 
 
+def land_feed_lines(wh: Warehouse, parsed: DataFrame, run_ts: datetime) -> DataFrame:
+    """Write typed raw lines parsed from export files once per run; read them back.
+
+    Cleaning filters on parsed fields would otherwise be pushed into the
+    parse and re-run it per reference; the landed table is parsed once, is
+    split like any Parquet table and cuts the lineage.
+    """
+    tag = run_tag(run_ts)
+    wh.write(parsed, LANDED_LINES, tag)
+    return wh.read(LANDED_LINES, tag, RAW_LINE_SCHEMA)
+
+
 def clean_feed(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
     """Clean the raw feed (NaN as NULL) and write the clean lines once per run."""
     tag = run_tag(run_ts)

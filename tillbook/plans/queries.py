@@ -132,7 +132,8 @@ def csv_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_feed_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files parsed and fully cleaned; written once and read back."""
     wh = _warehouse(spark, "csv_feed_to_clean")
-    raw = csv_files.parse_feed_lines(read_table(spark, data_dir, "feed_text"))
+    parsed = csv_files.parse_feed_lines(read_table(spark, data_dir, "feed_text"))
+    raw = jobs.land_feed_lines(wh, parsed, DEFAULT_RUN_TS)
     return jobs.clean_feed(wh, raw, DEFAULT_RUN_TS)
 
 
