@@ -143,15 +143,27 @@ def impute_group_mode(
     return lines.where(~needs).unionByName(filled)
 
 
-def clean_lines(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
+def clean_lines(
+    raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT, materialize: bool = True
+) -> DataFrame:
     """All cleaning steps: raw lines (NaN allowed) -> clean lines.
 
     Columns: the eight data columns with typed InvoiceDate and text
     CustomerID, plus src_file and src_line of the kept line.
+
+    The description fill reads the kept lines three times (modes, lines to
+    fill, lines that pass). Each reader pushes its own filter below the
+    repeat removal, so without a barrier Spark would scan and shuffle the
+    whole feed once per reader. With ``materialize`` the kept lines are
+    computed once and written as a reliable checkpoint (in the shared
+    ``spark.checkpoint.dir``; this runs a job now), which also cuts the
+    lineage that a lost executor would have to recompute.
     """
     lines = kept_lines(raw)
     lines = parse_invoice_date(lines, "InvoiceDate", date_format)
     lines = normalize_customer_id(lines, "CustomerID")
+    if materialize:
+        lines = lines.checkpoint(eager=True)
     return impute_group_mode(lines).select(*CLEAN_COLUMNS)
 
 
