@@ -3,12 +3,15 @@
 Three streaming queries read the same landing folder of raw-line Parquet
 files and keep warehouse tables current, batch by batch:
 
-* **lines** -- ``dropDuplicates`` over the eight data columns (NaN as NULL)
-  keeps every line ever seen in the state store and emits each distinct line
-  once, in the batch that first brings it. Its ``foreachBatch`` appends the
-  new distinct lines and the new facts, and adds the new lines' measures to
-  the month totals, the per-customer totals and the per-(product,
-  description) counts.
+* **lines** -- a streaming aggregation over the eight data columns (NaN as
+  NULL) keeps every line ever seen in the state store, with the first and
+  last micro-batch timestamps that brought it. In update mode a batch emits
+  the lines it touched; those whose first and last batch are this one are
+  new. Unlike ``dropDuplicates``, the aggregation combines copies map-side,
+  so a set of copies holding a third of a batch does not land in one task.
+  Its ``foreachBatch`` appends the new distinct lines and the new facts, and
+  adds the new lines' measures to the month totals, the per-customer totals
+  and the per-(product, description) counts.
 * **first seen** -- a streaming aggregation keeps, per customer and per
   product, the attributes of the clean line with the smallest feed position
   (``min`` over a struct led by the position). In update mode every batch
@@ -202,7 +205,8 @@ class FeedStreams:
     # -- per-batch handlers ------------------------------------------------
     def _on_new_lines(self, batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
-        lines = batch.select(*DATA_COLUMNS).persist()
+        new = F.col("_first_batch") == F.col("_last_batch")
+        lines = batch.where(new).select(*DATA_COLUMNS).persist()
         try:
             self._append(LINES, lines, tag)
             clean = _clean_filter(lines)
@@ -286,6 +290,18 @@ class FeedStreams:
             raw.unpersist()
 
     # -- queries -------------------------------------------------------------
+    def _line_state(self, raw: DataFrame) -> DataFrame:
+        """Per distinct line: the first and last micro-batch timestamps that brought it.
+
+        ``current_timestamp()`` is the batch's timestamp in a streaming query,
+        restored from the offset log when a batch is re-run, so "new in this
+        batch" is decided the same way on every attempt.
+        """
+        stamped = raw.withColumn("_batch_ts", F.current_timestamp())
+        return stamped.groupBy(*DATA_COLUMNS).agg(
+            F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch")
+        )
+
     def _first_seen_rows(self, raw: DataFrame) -> DataFrame:
         clean = _clean_filter(raw)
         position = [F.col(c) for c in POSITION_COLUMNS]
@@ -314,7 +330,7 @@ class FeedStreams:
         raw = read_landing(self.spark, self.landing, self.max_files)
         normal = null_nans(raw)
         self.queries = [
-            self._start("lines", normal.dropDuplicates(DATA_COLUMNS), "append", self._on_new_lines),
+            self._start("lines", self._line_state(normal), "update", self._on_new_lines),
             self._start("first_seen", self._first_seen_rows(normal), "update", self._on_first_seen),
             self._start("raw_counters", raw, "append", self._on_raw),
         ]
