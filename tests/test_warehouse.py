@@ -97,3 +97,16 @@ def test_two_runs_and_a_restart(spark, scratch, small):
     assert log.where(F.col("run_ts") == F.lit(RUN_2)).count() == 7
     meta = wh.read(jobs.METADATA, run_tag(RUN_2), METADATA_SCHEMA)
     assert meta.where(F.col("last_updated") == F.lit(RUN_2)).count() == 3
+
+
+def test_sql_views_and_parameterised_lookup(spark, scratch, small):
+    wh = Warehouse(spark, scratch)
+    raw = raw_lines(spark, small)
+    jobs.etl_full_refresh(wh, raw, RUN_1)
+    views = jobs.register_views(wh)
+    assert {"fact_sales", "dim_customers", "cache_sales_by_month", "quality_log"} <= set(views)
+    by_sql = spark.sql("SELECT count(*) FROM fact_sales f JOIN dim_customers c USING (customer_id)").first()[0]
+    assert by_sql == jobs.read_fact_sales(wh).count()
+    units = jobs.customer_units_sql(wh, "10001").first().total_items
+    expected = jobs.read_fact_sales(wh).where(F.col("customer_id") == "10001").agg(F.sum("quantity")).first()[0]
+    assert units == expected

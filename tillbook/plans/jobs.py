@@ -207,3 +207,48 @@ def refresh_receipt(wh: Warehouse, run_ts: datetime) -> DataFrame:
         CACHE_BY_MONTH: wh.read(CACHE_BY_MONTH, tag),
     }
     return star.row_counts(tables)
+
+
+WAREHOUSE_VIEWS = (
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_SALES,
+    CACHE_BY_COUNTRY,
+    CACHE_BY_MONTH,
+    METADATA,
+    QUALITY_LOG,
+)
+
+
+def register_views(wh: Warehouse, tag: str | None = None) -> list[str]:
+    """Expose the newest version of each warehouse table to SQL as a temporary view.
+
+    Afterwards ``spark.sql("SELECT ... FROM fact_sales ...")`` reads the
+    tables by name; the quality log view holds every run. Returns the names
+    of the views created (tables never written are skipped).
+    """
+    created = []
+    for name in WAREHOUSE_VIEWS:
+        if not wh.committed(name):
+            continue
+        if name == FACT_SALES:
+            df = read_fact_sales(wh, tag)
+        elif name == QUALITY_LOG:
+            df = quality_log(wh)
+        elif name == METADATA:
+            df = wh.read(name, tag, METADATA_SCHEMA)
+        else:
+            df = wh.read(name, tag)
+        df.createOrReplaceTempView(name)
+        created.append(name)
+    return created
+
+
+# Units bought by one customer, as a parameterised SQL lookup over the views.
+CUSTOMER_UNITS_SQL = "SELECT SUM(quantity) AS total_items FROM fact_sales WHERE customer_id = :customer_id"
+
+
+def customer_units_sql(wh: Warehouse, customer_id: str) -> DataFrame:
+    """The customer lookup through Spark SQL with a bound parameter."""
+    register_views(wh)
+    return wh.spark.sql(CUSTOMER_UNITS_SQL, args={"customer_id": customer_id})
