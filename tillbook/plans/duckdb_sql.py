@@ -12,13 +12,28 @@ from tillbook.operators.metadata import STAR_LINEAGE
 
 _KEY = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
 
+
+def _is_nan(col: str) -> str:
+    """NaN test that DuckDB cannot fold away.
+
+    Parquet min/max statistics leave NaN out, and DuckDB uses them to decide
+    ``isnan(col)`` (and comparisons it can rewrite to numbers) as always
+    false; a substring test on the text form is evaluated row by row.
+    """
+    return f"contains(CAST({col} AS VARCHAR), 'nan')"
+
+
+def _nan_null(col: str) -> str:
+    return f"CASE WHEN {_is_nan(col)} THEN NULL ELSE {col} END"
+
+
 # Raw lines with NaN as NULL; the first of every set of equal lines; the kept lines;
 # the fill descriptions; the clean lines and the facts.
 CLEAN_CTES = f"""
 raw AS (
   SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
-         CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice,
-         CASE WHEN isnan(CustomerID) THEN NULL ELSE CustomerID END AS CustomerID,
+         {_nan_null("UnitPrice")} AS UnitPrice,
+         {_nan_null("CustomerID")} AS CustomerID,
          Country, src_file, src_line, received_at
   FROM retail_raw
 ),
@@ -88,21 +103,21 @@ def _with(*ctes: str) -> str:
 DEDUP_EXACT = f"""{_with(CLEAN_CTES)}
 SELECT {_KEY}, src_file, src_line FROM firsts"""
 
-DROP_MISSING_CUSTOMER = """
-SELECT * FROM retail_raw WHERE CustomerID IS NOT NULL AND NOT isnan(CustomerID)"""
+DROP_MISSING_CUSTOMER = f"""
+SELECT * FROM retail_raw WHERE CustomerID IS NOT NULL AND NOT {_is_nan("CustomerID")}"""
 
 FILTER_POSITIVE_QUANTITY = """
 SELECT * FROM retail_raw WHERE Quantity > 0"""
 
-FILTER_POSITIVE_PRICE = """
-SELECT * FROM retail_raw WHERE UnitPrice > 0 AND NOT isnan(UnitPrice)"""
+FILTER_POSITIVE_PRICE = f"""
+SELECT * FROM retail_raw WHERE UnitPrice > 0 AND NOT {_is_nan("UnitPrice")}"""
 
 PARSE_INVOICE_DATE = f"""{_with(CLEAN_CTES)}
 SELECT src_file, src_line, InvoiceDate AS invoice_date FROM clean"""
 
-NORMALIZE_CUSTOMER_ID = """
+NORMALIZE_CUSTOMER_ID = f"""
 SELECT DISTINCT CustomerID, CAST(CAST(trunc(CustomerID) AS BIGINT) AS VARCHAR) AS customer_id
-FROM retail_raw WHERE CustomerID IS NOT NULL AND NOT isnan(CustomerID)"""
+FROM retail_raw WHERE CustomerID IS NOT NULL AND NOT {_is_nan("CustomerID")}"""
 
 IMPUTE_GROUP_MODE = f"""{_with(CLEAN_CTES)}
 SELECT s.StockCode, m.fill_description
@@ -200,21 +215,21 @@ FROM retail_raw"""
 PROFILE_HEAD = f"""
 SELECT DISTINCT {_KEY}, src_file, src_line FROM retail_raw ORDER BY src_file, src_line LIMIT 5"""
 
-PROFILE_NULLS = """
+PROFILE_NULLS = f"""
 SELECT column_name, CAST(n_null AS BIGINT) AS n_null FROM (
   SELECT 1 AS o, 'InvoiceNo' AS column_name, count(*) FILTER (WHERE InvoiceNo IS NULL) AS n_null FROM retail_raw
   UNION ALL SELECT 2, 'StockCode', count(*) FILTER (WHERE StockCode IS NULL) FROM retail_raw
   UNION ALL SELECT 3, 'Description', count(*) FILTER (WHERE Description IS NULL) FROM retail_raw
   UNION ALL SELECT 4, 'Quantity', count(*) FILTER (WHERE Quantity IS NULL) FROM retail_raw
   UNION ALL SELECT 5, 'InvoiceDate', count(*) FILTER (WHERE InvoiceDate IS NULL) FROM retail_raw
-  UNION ALL SELECT 6, 'UnitPrice', count(*) FILTER (WHERE UnitPrice IS NULL OR isnan(UnitPrice)) FROM retail_raw
-  UNION ALL SELECT 7, 'CustomerID', count(*) FILTER (WHERE CustomerID IS NULL OR isnan(CustomerID)) FROM retail_raw
+  UNION ALL SELECT 6, 'UnitPrice', count(*) FILTER (WHERE UnitPrice IS NULL OR {_is_nan("UnitPrice")}) FROM retail_raw
+  UNION ALL SELECT 7, 'CustomerID', count(*) FILTER (WHERE CustomerID IS NULL OR {_is_nan("CustomerID")}) FROM retail_raw
   UNION ALL SELECT 8, 'Country', count(*) FILTER (WHERE Country IS NULL) FROM retail_raw
 ) ORDER BY o"""
 
-PROFILE_NON_POSITIVE = """
+PROFILE_NON_POSITIVE = f"""
 SELECT CAST(count(*) FILTER (WHERE Quantity <= 0) AS BIGINT) AS quantity_non_positive,
-       CAST(count(*) FILTER (WHERE UnitPrice <= 0 AND NOT isnan(UnitPrice)) AS BIGINT) AS price_non_positive
+       CAST(count(*) FILTER (WHERE UnitPrice <= 0 AND NOT {_is_nan("UnitPrice")}) AS BIGINT) AS price_non_positive
 FROM retail_raw"""
 
 PROFILE_DUPLICATES = f"""{_with(CLEAN_CTES)}

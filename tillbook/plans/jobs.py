@@ -98,7 +98,7 @@ def load_star_schema(wh: Warehouse, clean: DataFrame, run_ts: datetime) -> DataF
 
 def seed_history(wh: Warehouse, table: str, prior: DataFrame | None) -> None:
     """Carry an earlier history into a new warehouse, once."""
-    if prior is not None and not wh.committed(table):
+    if prior is not None and wh.latest_path(table) is None:
         wh.write(prior, table, PRIOR_TAG)
 
 
@@ -135,10 +135,10 @@ def read_snapshot(wh: Warehouse, version_ts: datetime) -> DataFrame:
 
 
 def _metadata_before(wh: Warehouse, tag: str) -> DataFrame:
-    earlier = [path for t, path in wh.committed(METADATA) if t < tag]
-    if not earlier:
+    earlier = wh.latest_before(METADATA, tag)
+    if earlier is None:
         return wh.spark.createDataFrame([], METADATA_SCHEMA)
-    return wh.spark.read.schema(METADATA_SCHEMA).parquet(earlier[-1])
+    return wh.spark.read.schema(METADATA_SCHEMA).parquet(earlier)
 
 
 def refresh_metadata(wh: Warehouse, run_ts: datetime) -> DataFrame:
@@ -229,7 +229,7 @@ def register_views(wh: Warehouse, tag: str | None = None) -> list[str]:
     """
     created = []
     for name in WAREHOUSE_VIEWS:
-        if not wh.committed(name):
+        if wh.latest_path(name) is None:
             continue
         if name == FACT_SALES:
             df = read_fact_sales(wh, tag)

@@ -84,12 +84,27 @@ class Warehouse:
                 seen[tag] = path
         return sorted(seen.items())
 
+    def _newest_committed(self, table: str, accept) -> str | None:
+        """Path of the newest committed version whose tag ``accept`` admits.
+
+        One listing of the table folder, then commit markers are probed from
+        the newest folder down, so the cost does not grow with the number of
+        older versions.
+        """
+        for tag, _, path in reversed(self._folders(table)):
+            if accept(tag) and self._exists(f"{path}/{_MARKER}"):
+                return path
+        return None
+
     def version_path(self, table: str, tag: str) -> str | None:
-        return dict(self.committed(table)).get(tag)
+        return self._newest_committed(table, lambda t: t == tag)
 
     def latest_path(self, table: str) -> str | None:
-        versions = self.committed(table)
-        return versions[-1][1] if versions else None
+        return self._newest_committed(table, lambda t: True)
+
+    def latest_before(self, table: str, tag: str) -> str | None:
+        """Newest committed version with a tag sorting before ``tag``."""
+        return self._newest_committed(table, lambda t: t < tag)
 
     def write(
         self,

@@ -177,10 +177,10 @@ class FeedStreams:
 
     # -- table maintenance ------------------------------------------------
     def _before(self, table: str, tag: str) -> DataFrame:
-        earlier = [p for t, p in self.wh.committed(table) if t < tag]
-        if not earlier:
+        earlier = self.wh.latest_before(table, tag)
+        if earlier is None:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(earlier[-1])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(earlier)
 
     def _add(self, table: str, delta: DataFrame, keys: list[str], tag: str) -> None:
         """New version = previous version plus ``delta``, summed per key."""
