@@ -10,6 +10,8 @@ is written once, and nothing is deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -56,6 +58,18 @@ def land_feed_lines(wh: Warehouse, parsed: DataFrame, run_ts: datetime) -> DataF
     return wh.read(LANDED_LINES, tag, RAW_LINE_SCHEMA)
 
 
+def in_parallel(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so a small job (a dimension) does not wait behind a large one (the fact
+    table) and executors are not left idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def clean_feed(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
     """Clean the raw feed (NaN as NULL) and write the clean lines once per run."""
     tag = run_tag(run_ts)
@@ -84,14 +98,16 @@ def load_star_schema(wh: Warehouse, clean: DataFrame, run_ts: datetime) -> DataF
     an index would give a row store.
     """
     tag = run_tag(run_ts)
-    wh.write(star.dim_customers(clean), DIM_CUSTOMERS, tag)
-    wh.write(star.dim_products(clean), DIM_PRODUCTS, tag)
-    wh.write(
-        layout.by_month(star.fact_sales(clean)),
-        FACT_SALES,
-        tag,
-        partition_by=("month",),
-        options=_FACT_OPTIONS,
+    in_parallel(
+        lambda: wh.write(star.dim_customers(clean), DIM_CUSTOMERS, tag),
+        lambda: wh.write(star.dim_products(clean), DIM_PRODUCTS, tag),
+        lambda: wh.write(
+            layout.by_month(star.fact_sales(clean)),
+            FACT_SALES,
+            tag,
+            partition_by=("month",),
+            options=_FACT_OPTIONS,
+        ),
     )
     return star.row_counts(star_tables(wh, tag))
 
@@ -154,8 +170,12 @@ def build_summary_cache(wh: Warehouse, run_ts: datetime) -> DataFrame:
     """Rebuild both summaries from this run's star tables; return them as one table."""
     tag = run_tag(run_ts)
     tables = star_tables(wh, tag)
-    wh.write(summaries.sales_by_country(tables[FACT_SALES], tables[DIM_CUSTOMERS]), CACHE_BY_COUNTRY, tag)
-    wh.write(summaries.sales_by_month(tables[FACT_SALES]), CACHE_BY_MONTH, tag)
+    in_parallel(
+        lambda: wh.write(
+            summaries.sales_by_country(tables[FACT_SALES], tables[DIM_CUSTOMERS]), CACHE_BY_COUNTRY, tag
+        ),
+        lambda: wh.write(summaries.sales_by_month(tables[FACT_SALES]), CACHE_BY_MONTH, tag),
+    )
     return summary_cache(wh, tag)
 
 
@@ -179,18 +199,25 @@ def etl_full_refresh(
 ) -> DataFrame:
     """The whole nightly refresh under one ``run_ts``; returns table row counts.
 
-    Steps: clean, load, checks (appended to the log; a failure stops
-    nothing), snapshot, metadata, summaries. Rerunning with the same
-    ``run_ts`` resumes a stopped run; a later ``run_ts`` is a new run.
+    Steps: clean; then load and snapshot side by side; then checks
+    (appended to the log; a failure stops nothing), metadata and summaries
+    side by side. Rerunning with the same ``run_ts`` resumes a stopped run;
+    a later ``run_ts`` is a new run.
     """
-    seed_history(wh, METADATA, registry_prior)
-    seed_history(wh, QUALITY_LOG, quality_prior)
+    in_parallel(
+        lambda: seed_history(wh, METADATA, registry_prior),
+        lambda: seed_history(wh, QUALITY_LOG, quality_prior),
+    )
     clean = clean_feed(wh, raw, run_ts)
-    load_star_schema(wh, clean, run_ts)
-    quality_check_run(wh, run_ts)
-    archive_snapshot(wh, clean, run_ts, if_committed="skip")
-    refresh_metadata(wh, run_ts)
-    build_summary_cache(wh, run_ts)
+    in_parallel(
+        lambda: load_star_schema(wh, clean, run_ts),
+        lambda: archive_snapshot(wh, clean, run_ts, if_committed="skip"),
+    )
+    in_parallel(
+        lambda: quality_check_run(wh, run_ts),
+        lambda: refresh_metadata(wh, run_ts),
+        lambda: build_summary_cache(wh, run_ts),
+    )
     return refresh_receipt(wh, run_ts)
 
 
