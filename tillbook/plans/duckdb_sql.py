@@ -416,6 +416,7 @@ BY_QUERY = {
     "sales_by_month": SALES_BY_MONTH,
     "build_summary_cache": BUILD_SUMMARY_CACHE,
     "customer_total_quantity": CUSTOMER_TOTAL_QUANTITY,
+    "customer_total_quantity_sql": CUSTOMER_TOTAL_QUANTITY,
     "revenue_for_date_range": REVENUE_FOR_DATE_RANGE,
     "product_sales_lookup": PRODUCT_SALES_LOOKUP,
     "summary_reconciliation": SUMMARY_RECONCILIATION,

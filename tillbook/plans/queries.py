@@ -242,6 +242,12 @@ def customer_total_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.customer_total_quantity(_facts(spark, data_dir), DEFAULT_CUSTOMER)
 
 
+def customer_total_quantity_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer lookup issued as a parameterised SQL string over a fresh load."""
+    wh = _loaded(spark, data_dir, "customer_total_quantity_sql")
+    return jobs.customer_units_sql(wh, DEFAULT_CUSTOMER)
+
+
 def revenue_for_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.revenue_for_date_range(_facts(spark, data_dir), *DEFAULT_RANGE)
 
