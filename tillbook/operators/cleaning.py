@@ -157,12 +157,13 @@ def clean_lines(
     whole feed once per reader. With ``materialize`` the kept lines are
     computed once and written as a reliable checkpoint (in the shared
     ``spark.checkpoint.dir``; this runs a job now), which also cuts the
-    lineage that a lost executor would have to recompute.
+    lineage that a lost executor would have to recompute. A session without
+    a checkpoint folder skips the barrier and gets the same rows.
     """
     lines = kept_lines(raw)
     lines = parse_invoice_date(lines, "InvoiceDate", date_format)
     lines = normalize_customer_id(lines, "CustomerID")
-    if materialize:
+    if materialize and raw.sparkSession.sparkContext.getCheckpointDir():
         lines = lines.checkpoint(eager=True)
     return impute_group_mode(lines).select(*CLEAN_COLUMNS)
 

@@ -50,8 +50,8 @@ def land_feed_lines(wh: Warehouse, parsed: DataFrame, run_ts: datetime) -> DataF
     """Write typed raw lines parsed from export files once per run; read them back.
 
     Cleaning filters on parsed fields would otherwise be pushed into the
-    parse and re-run it per reference; the landed table is parsed once, is
-    split like any Parquet table and cuts the lineage.
+    parse and re-run it once per use of a field; the landed table is parsed
+    once, is split like any Parquet table and cuts the lineage.
     """
     tag = run_tag(run_ts)
     wh.write(parsed, LANDED_LINES, tag)
