@@ -110,3 +110,22 @@ def test_sql_views_and_parameterised_lookup(spark, scratch, small):
     units = jobs.customer_units_sql(wh, "10001").first().total_items
     expected = jobs.read_fact_sales(wh).where(F.col("customer_id") == "10001").agg(F.sum("quantity")).first()[0]
     assert units == expected
+
+
+def test_create_tables_declares_empty_tables_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    assert set(jobs.create_tables(wh)) == {"dim_customers", "dim_products", "fact_sales", "metadata"}
+    assert jobs.create_tables(wh) == []
+    tables = jobs.star_tables(wh)
+    assert tables["fact_sales"].columns == ["invoice_no", "invoice_date", "customer_id", "stock_code", "quantity", "unit_price"]
+    assert all(df.count() == 0 for df in tables.values())
+    assert "fact_sales" in jobs.register_views(wh)
+    assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == 0
+
+
+def test_declared_tables_still_take_the_prior_registry(spark, scratch, small):
+    wh = Warehouse(spark, scratch)
+    jobs.create_tables(wh)
+    registry = read_table(spark, small, "registry_prior")
+    receipt = {r.table_name: r.row_count for r in jobs.etl_full_refresh(wh, raw_lines(spark, small), RUN_1, registry).collect()}
+    assert receipt["metadata"] == registry.count()

@@ -34,8 +34,10 @@ METADATA = "metadata"
 CACHE_BY_COUNTRY = "cache_sales_by_country"
 CACHE_BY_MONTH = "cache_sales_by_month"
 
-# Tag of history carried over from before the first run; sorts before every run tag.
-PRIOR_TAG = "00000000T000000000000"
+# Tags that sort before every run tag: an empty declared table, then history
+# carried over from before the first run.
+DECLARED_TAG = "00000000T000000000000"
+PRIOR_TAG = "00000000T000000000001"
 
 RAW_LINE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "received_at"])
 SNAPSHOT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("version_ts", T.TimestampNTZType())])
@@ -112,9 +114,45 @@ def load_star_schema(wh: Warehouse, clean: DataFrame, run_ts: datetime) -> DataF
     return star.row_counts(star_tables(wh, tag))
 
 
+STAR_SCHEMAS = {
+    DIM_CUSTOMERS: T.StructType(
+        [T.StructField("customer_id", T.StringType()), T.StructField("country", T.StringType())]
+    ),
+    DIM_PRODUCTS: T.StructType(
+        [
+            T.StructField("stock_code", T.StringType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("unit_price", T.DoubleType()),
+        ]
+    ),
+    FACT_SALES: layout.MONTH_FACT_SCHEMA,
+    METADATA: METADATA_SCHEMA,
+}
+
+
+def create_tables(wh: Warehouse) -> list[str]:
+    """Declare the star tables and the metadata table, empty, where absent.
+
+    Each absent table gets an empty first version with its schema (tagged to
+    sort before any run), so readers and SQL views work before the first
+    load. Tables that already have a version are left alone. Returns the
+    names created.
+    """
+    created = []
+    for name, schema in STAR_SCHEMAS.items():
+        if wh.latest_path(name) is None:
+            empty = wh.spark.createDataFrame([], schema)
+            wh.write(empty, name, DECLARED_TAG, partition_by=("month",) if name == FACT_SALES else ())
+            created.append(name)
+    return created
+
+
 def seed_history(wh: Warehouse, table: str, prior: DataFrame | None) -> None:
-    """Carry an earlier history into a new warehouse, once."""
-    if prior is not None and wh.latest_path(table) is None:
+    """Carry an earlier history into a new (or only declared) warehouse table, once."""
+    if prior is None:
+        return
+    latest = wh.latest_path(table)
+    if latest is None or latest == wh.version_path(table, DECLARED_TAG):
         wh.write(prior, table, PRIOR_TAG)
 
 
