@@ -143,6 +143,18 @@ def impute_group_mode(
     return lines.where(~needs).unionByName(filled)
 
 
+def typed_kept_lines(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
+    """Steps 1-6: kept lines with the date parsed and the customer label set.
+
+    Equal to the clean lines in every column but Description, so whatever
+    does not read descriptions (the facts, the customer dimension, the
+    summaries) can start here and skip the fill.
+    """
+    lines = kept_lines(raw)
+    lines = parse_invoice_date(lines, "InvoiceDate", date_format)
+    return normalize_customer_id(lines, "CustomerID").select(*CLEAN_COLUMNS)
+
+
 def clean_lines(
     raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT, materialize: bool = True
 ) -> DataFrame:
@@ -160,9 +172,7 @@ def clean_lines(
     lineage that a lost executor would have to recompute. A session without
     a checkpoint folder skips the barrier and gets the same rows.
     """
-    lines = kept_lines(raw)
-    lines = parse_invoice_date(lines, "InvoiceDate", date_format)
-    lines = normalize_customer_id(lines, "CustomerID")
+    lines = typed_kept_lines(raw, date_format)
     if materialize and raw.sparkSession.sparkContext.getCheckpointDir():
         lines = lines.checkpoint(eager=True)
     return impute_group_mode(lines).select(*CLEAN_COLUMNS)

@@ -34,7 +34,8 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_sales(cleaning.clean_lines(read_retail_raw(spark, data_dir)))
+    """Facts straight from the typed kept lines: they carry no description."""
+    return star.fact_sales(cleaning.typed_kept_lines(read_retail_raw(spark, data_dir)))
 
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
@@ -95,7 +96,7 @@ def cleaning_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- star schema ------------------------------------------------------------
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_customers(cleaning.clean_lines(read_retail_raw(spark, data_dir)))
+    return star.dim_customers(cleaning.typed_kept_lines(read_retail_raw(spark, data_dir)))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +225,8 @@ def refresh_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- summaries and lookups --------------------------------------------------
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaning.clean_lines(read_retail_raw(spark, data_dir))
-    return summaries.sales_by_country(star.fact_sales(clean), star.dim_customers(clean))
+    lines = cleaning.typed_kept_lines(read_retail_raw(spark, data_dir))
+    return summaries.sales_by_country(star.fact_sales(lines), star.dim_customers(lines))
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
