@@ -97,3 +97,11 @@ def test_layouts_keep_every_row(spark, facts, scratch):
     back = layout.read_fact(spark, path, partitioned=True)
     assert back.columns == facts.columns
     assert back.exceptAll(facts).count() == 0 and facts.exceptAll(back).count() == 0
+
+
+def test_description_fill_does_not_rescan_the_feed(spark, data_root):
+    clean = cleaning.clean_lines(read_retail_raw(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(clean)
+    assert "Scan parquet" not in plan
+    unfilled = cleaning.clean_lines(read_retail_raw(spark, os.path.join(data_root, "sf0.001")), materialize=False)
+    assert _plan(unfilled).count("Scan parquet") >= 2
