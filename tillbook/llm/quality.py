@@ -161,6 +161,16 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return scored.withColumn("predicted", (F.col("score") >= PASSING_SCORE).cast("int"))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores 0.3 or more."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tables.slices(batches, text_col):
+            yield batch.filter(pa.array(model.score(tables.texts_of(batch, text_col)) >= PASSING_SCORE))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from their labels."""
     docs = tables.read(spark, data_dir, "documents")
