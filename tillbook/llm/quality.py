@@ -111,8 +111,10 @@ class QualityModel:
                 density = np.sort(by_good / length)
                 all_good, all_bad = by_good.sum(), by_bad.sum()
                 row += [(all_bad - all_good) / max(all_bad, all_good), lean[0], lean[len(lean) // 4]]
-                row += [min(x, 1.0) for x in (all_good / length.sum(), density[0], density[len(density) // 4])]
-            rows.append(row + [x * x for x in row])
+                # Both very dense and very loose text is odd, so density counts squared as well.
+                size = [min(x, 1.0) for x in (all_good / length.sum(), density[0], density[len(density) // 4])]
+                row += [*size, *(x * x for x in size)]
+            rows.append(row)
         return np.array(rows)
 
     def score(self, texts: list[str]) -> np.ndarray:
