@@ -185,11 +185,12 @@ def main_container(wrapper: list[Slot]) -> str:
 
 
 def boilerplate(wrapper: list[Slot]) -> list[str]:
-    """Slots with the same words on all of many pages, on hosts where other slots differ."""
+    """Slots outside articles with the same words on all of many pages, on hosts where other slots differ."""
     if all(s.text is not None for s in wrapper):
         return []
     varied = {s.path for s in wrapper if s.text is None}
-    return sorted({s.path for s in wrapper if s.text is not None and s.pages >= PAGES_FOR_BOILERPLATE} - varied)
+    same = {s.path for s in wrapper if s.text is not None and s.pages >= PAGES_FOR_BOILERPLATE}
+    return sorted(path for path in same - varied if not re.search(r"(^|/)article\b", path))
 
 
 def main_text(html: str, container: str, dropped: frozenset[str]) -> str:

@@ -97,7 +97,7 @@ def _rare_columns(levels: bytes, percent: int, width: int, ranges: int):
                 columns.append(s[first])
                 owners.append(np.full(len(first), name, np.int64))
                 sizes.append(np.full(len(first), len(s), np.int64))
-            if not columns:
+            if not any(map(len, columns)):
                 continue
             column, owner, size = map(np.concatenate, (columns, owners, sizes))
             # Multiplying the top half of the hash by the number of ranges deals columns evenly.
