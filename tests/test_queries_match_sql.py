@@ -19,6 +19,8 @@ EDGE_QUERIES = [
     "explore_raw_profile",
     "profile_head",
     "sales_by_country",
+    "customer_retention",
+    "price_changes",
     "csv_read_clean",
 ]
 

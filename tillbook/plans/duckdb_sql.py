@@ -382,6 +382,33 @@ CSV_FEED_TO_CLEAN = f"""{_with(FEED_LINES_CTES, CLEAN_CTES.replace("FROM retail_
 SELECT * FROM clean"""
 
 
+CUSTOMER_RETENTION = f"""{_with(CLEAN_CTES)},
+bought AS (
+  SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS month FROM fact
+),
+cohorts AS (
+  SELECT customer_id, min(month) AS cohort FROM bought GROUP BY 1
+),
+sizes AS (
+  SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY 1
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after,
+       count(*) AS customers, cohort_size, count(*) / cohort_size AS retention
+FROM bought JOIN cohorts USING (customer_id) JOIN sizes USING (cohort)
+GROUP BY cohort, month, cohort_size"""
+
+PRICE_CHANGES = f"""{_with(CLEAN_CTES)},
+priced AS (
+  SELECT *, first_value(UnitPrice) OVER (PARTITION BY StockCode ORDER BY src_file, src_line) AS first_price FROM clean
+)
+SELECT StockCode AS stock_code, first_price, arg_max(UnitPrice, (src_file, src_line)) AS last_price,
+       min(UnitPrice) AS lowest_price, max(UnitPrice) AS highest_price, count(*) AS lines,
+       count(*) FILTER (UnitPrice <> first_price) AS lines_off_first,
+       CAST(round(sum(CAST(Quantity AS DECIMAL(19,0)) * CAST(UnitPrice AS DECIMAL(18,8))), 2) AS DOUBLE) AS paid_revenue,
+       CAST(round(sum(CAST(Quantity AS DECIMAL(19,0)) * CAST(first_price AS DECIMAL(18,8))), 2) AS DOUBLE) AS first_price_revenue
+FROM priced GROUP BY StockCode, first_price"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "dedup_exact": DEDUP_EXACT,
@@ -425,6 +452,8 @@ BY_QUERY = {
     "layout_by_month": LAYOUT_BY_MONTH,
     "apply_fact_layout": APPLY_FACT_LAYOUT,
     "etl_full_refresh": ETL_FULL_REFRESH,
+    "customer_retention": CUSTOMER_RETENTION,
+    "price_changes": PRICE_CHANGES,
     "csv_feed_scan": CSV_FEED_SCAN,
     "csv_feed_to_clean": CSV_FEED_TO_CLEAN,
 }

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import approx, cleaning, layout, profiling, quality, star, summaries
+from tillbook.operators import approx, behaviour, cleaning, layout, profiling, quality, star, summaries
 from tillbook.plans import jobs
 from tillbook.schema import DATA_COLUMNS, POSITION_COLUMNS
 from tillbook.session import job_folder
@@ -319,3 +319,14 @@ def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         registry_prior=read_table(spark, data_dir, "registry_prior"),
         quality_prior=read_table(spark, data_dir, "quality_runs"),
     )
+
+
+# -- behaviour over time ----------------------------------------------------
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return behaviour.customer_retention(_facts(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the prices that customers paid drift from each product's first-seen price."""
+    return behaviour.price_changes(cleaning.kept_lines(read_retail_raw(spark, data_dir)))
