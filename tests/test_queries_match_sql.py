@@ -21,6 +21,8 @@ EDGE_QUERIES = [
     "sales_by_country",
     "customer_retention",
     "price_changes",
+    "rejected_lines",
+    "products_bought_together",
     "csv_read_clean",
 ]
 

@@ -103,6 +103,35 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     return filter_positive_price(lines)
 
 
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line that steps 1-4 drop, with the first step that drops it.
+
+    Needs NaN read as NULL. ``reason`` is ``repeat`` (equal to an earlier line in all data columns, or a
+    further copy at the same position), ``missing_customer``, ``quantity`` or ``price``. Together with the
+    kept lines this accounts for every raw row once.
+
+    Copies shrink to one row per line and position before they meet the first position of their
+    line. The join is on the position too, so a line repeated very often has no hot key.
+    """
+    at_position = raw.groupBy(*DATA_COLUMNS, *POSITION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = dedup_exact(raw)
+    same = [at_position[c].eqNullSafe(firsts[c]) for c in [*POSITION_COLUMNS, *DATA_COLUMNS]]
+    surplus = F.col("_copies") - F.when(firsts["src_file"].isNotNull(), 1).otherwise(0)
+    repeats = (
+        at_position.join(firsts, same, "left")
+        .select(*[at_position[c] for c in [*DATA_COLUMNS, *POSITION_COLUMNS]], surplus.alias("_surplus"))
+        .where("_surplus > 0")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_surplus"))))
+        .select(*DATA_COLUMNS, *POSITION_COLUMNS, F.lit("repeat").alias("reason"))
+    )
+    reason = (
+        F.when(F.col("CustomerID").isNull(), "missing_customer")
+        .when(~F.coalesce(F.col("Quantity") > 0, F.lit(False)), "quantity")
+        .when(~F.coalesce(F.col("UnitPrice") > 0, F.lit(False)), "price")
+    )
+    return repeats.unionByName(firsts.withColumn("reason", reason).where("reason is not null"))
+
+
 def description_modes(
     lines: DataFrame, key: str = "StockCode", col: str = "Description", out: str = "fill_description"
 ) -> DataFrame:

@@ -408,6 +408,30 @@ SELECT StockCode AS stock_code, first_price, arg_max(UnitPrice, (src_file, src_l
        CAST(round(sum(CAST(Quantity AS DECIMAL(19,0)) * CAST(first_price AS DECIMAL(18,8))), 2) AS DOUBLE) AS first_price_revenue
 FROM priced GROUP BY StockCode, first_price"""
 
+REJECTED_LINES = f"""{_with(CLEAN_CTES)},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY src_file, src_line) AS nth FROM raw
+)
+SELECT * FROM (
+  SELECT {_KEY}, src_file, src_line,
+         CASE WHEN nth > 1 THEN 'repeat' WHEN CustomerID IS NULL THEN 'missing_customer'
+              WHEN Quantity IS NULL OR Quantity <= 0 THEN 'quantity' WHEN UnitPrice IS NULL OR UnitPrice <= 0 THEN 'price' END AS reason
+  FROM numbered
+) WHERE reason IS NOT NULL"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""{_with(CLEAN_CTES)},
+baskets AS (SELECT DISTINCT invoice_no, stock_code FROM fact),
+sizes AS (SELECT stock_code, count(*) AS baskets FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.stock_code, b.stock_code AS other_code, count(*) AS baskets_together
+  FROM baskets a JOIN baskets b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY baskets_together DESC, other_code) AS INTEGER) AS rank FROM pairs
+)
+SELECT stock_code, rank, other_code, baskets_together, baskets_together / baskets AS share
+FROM ranked JOIN sizes USING (stock_code) WHERE rank <= 5"""
+
 
 # Query name -> SQL stating its result.
 BY_QUERY = {
@@ -454,6 +478,8 @@ BY_QUERY = {
     "etl_full_refresh": ETL_FULL_REFRESH,
     "customer_retention": CUSTOMER_RETENTION,
     "price_changes": PRICE_CHANGES,
+    "rejected_lines": REJECTED_LINES,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "csv_feed_scan": CSV_FEED_SCAN,
     "csv_feed_to_clean": CSV_FEED_TO_CLEAN,
 }

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.operators import layout, metadata, quality, star, summaries
-from tillbook.operators.cleaning import clean_lines
+from tillbook.operators.cleaning import clean_lines, rejected_lines
 from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA
 from tillbook.sources.warehouse import Warehouse, run_tag
 
 LANDED_LINES = "landed_lines"
 CLEAN_LINES = "clean_lines"
+REJECTED_LINES = "rejected_lines"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
@@ -79,6 +80,13 @@ def clean_feed(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
     return wh.read(CLEAN_LINES, tag, CLEAN_SCHEMA)
 
 
+def set_aside_rejected(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
+    """Write the raw lines (NaN as NULL) that cleaning drops, with the reason, apart from the clean lines."""
+    tag = run_tag(run_ts)
+    wh.write(rejected_lines(raw), REJECTED_LINES, tag)
+    return wh.read(REJECTED_LINES, tag)
+
+
 def read_fact_sales(wh: Warehouse, tag: str | None = None) -> DataFrame:
     """The fact table with its six columns (the storage month dropped)."""
     return wh.read(FACT_SALES, tag, layout.MONTH_FACT_SCHEMA).select(*layout.FACT_SCHEMA.fieldNames())

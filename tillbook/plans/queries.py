@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import approx, behaviour, cleaning, layout, profiling, quality, star, summaries
+from tillbook.operators import approx, behaviour, cleaning, layout, lookup_cost, profiling, quality, star, summaries
 from tillbook.plans import jobs
 from tillbook.schema import DATA_COLUMNS, POSITION_COLUMNS
 from tillbook.session import job_folder
@@ -89,6 +89,16 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_feed(wh, read_retail_raw(spark, data_dir), DEFAULT_RUN_TS)
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that cleaning drops, each with its reason, written beside the clean lines."""
+    wh = _warehouse(spark, "rejected_lines")
+    raw = raw_lines(spark, data_dir)
+    _, rejected = jobs.in_parallel(
+        lambda: jobs.clean_feed(wh, raw, DEFAULT_RUN_TS), lambda: jobs.set_aside_rejected(wh, raw, DEFAULT_RUN_TS)
+    )
+    return rejected
+
+
 def cleaning_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each cleaning step and descriptions still missing."""
     return cleaning.cleaning_receipt(raw_lines(spark, data_dir))
@@ -295,6 +305,22 @@ def apply_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_fact(spark, path, partitioned=True)
 
 
+def layout_lookup_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored data that three lookups read on the plain and on the laid-out fact table."""
+    root = job_folder(spark, "layout_lookup_cost")
+    facts = _facts(spark, data_dir)
+    facts.write.parquet(f"{root}/plain")
+    plain = layout.read_fact(spark, f"{root}/plain")
+    layout.write_fact_layout(plain, f"{root}/laid_out")
+    lookups = [
+        lookup_cost.Lookup("customer", "customer_id", DEFAULT_CUSTOMER),
+        lookup_cost.Lookup("product", "stock_code", DEFAULT_PRODUCT),
+        lookup_cost.Lookup("month", "invoice_date", *DEFAULT_RANGE),
+    ]
+    laid_out = layout.read_fact(spark, f"{root}/laid_out", partitioned=True)
+    return lookup_cost.lookup_cost(plain, "plain", lookups).unionByName(lookup_cost.lookup_cost(laid_out, "laid_out", lookups))
+
+
 # -- approximate counts -----------------------------------------------------
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_retail_raw(spark, data_dir)
@@ -330,3 +356,8 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the prices that customers paid drift from each product's first-seen price."""
     return behaviour.price_changes(cleaning.kept_lines(read_retail_raw(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often on the same invoice as each product."""
+    return behaviour.products_bought_together(_facts(spark, data_dir))
