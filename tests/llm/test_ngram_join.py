@@ -54,6 +54,33 @@ def test_crowded_columns_and_block_pairs(spark, monkeypatch):
     assert sorted(map(tuple, jaccard_components(docs).collect())) == brute_force(docs.collect())
 
 
+def test_settled_copies_are_not_multiplied(spark, monkeypatch):
+    """Copies that link with a pivot need no product; a text that only some of them reach still joins."""
+    monkeypatch.setattr(ngram_join, "PAIRS_UP_TO", 3)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 10)
+    words = sentence(3, 300).split()
+    copies = [(i, " ".join(words[: 5 * i] + [f"w{i}"] + words[5 * i + 1 :])) for i in range(50)]
+    # Each of these drops more of the start, so that the last ones link only with each other.
+    copies += [(100 + i, " ".join(words[12 * i :])) for i in range(15)]
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_components(docs).collect())) == brute_force(docs.collect())
+    multiply, products = ngram_join._multiply, spark.sparkContext.accumulator(0)
+
+    def counted(percent):
+        run = multiply(percent)
+
+        def count(table):
+            products.add(table.num_rows)
+            return run(table)
+
+        return count
+
+    monkeypatch.setattr(ngram_join, "_multiply", counted)
+    docs = spark.createDataFrame(copies[:50], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_components(docs).collect()} == {0}
+    assert products.value == 0
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     got = sorted(map(tuple, jaccard_components(docs).collect()), key=repr)

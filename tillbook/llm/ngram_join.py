@@ -14,16 +14,20 @@ columns. A column with many (large groups of near copies) gives a chain of edges
 Candidates that hang together form clusters, and each cluster's rows are multiplied in full by
 blocks of bounded size: a large cluster becomes many block pairs, spread over tasks, and
 each returns only the edges that join what was apart.
+
+A cluster of several blocks is first compared with a few of its own rows, the pivots. Most copies of one
+text link with one of them, which settles them as one group at a cost in proportion to their number. Products
+are then needed only for rows outside that group, among themselves and against the group.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import tables
@@ -36,6 +40,7 @@ PAIRS_UP_TO = 48
 RANGE_ENTRIES = 1_000_000
 BLOCK_ROWS = 2048
 BLOCK_ENTRIES = 2_000_000
+PIVOTS = 8
 FILTER_BITS = 24
 
 
@@ -193,6 +198,21 @@ def _or_bitmaps(frame: DataFrame) -> bytes:
     return total.tobytes()
 
 
+def _linked_pairs(percent: int):
+    """The pairs of a row and a pivot that link."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for row, pivot in zip(batch.column("shingles"), batch.column("pivot_shingles")):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (row, pivot))
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return run
+
+
 def _multiply(percent: int):
     """All rows of one block, or of two blocks against each other: the links that join what was apart."""
 
@@ -287,20 +307,60 @@ def _similar_sets(spark: SparkSession, texts: DataFrame, profile: DataFrame, set
     members = tables.stage(
         sets.join(clusters, "set_id").select(F.col("first_id").alias("doc_id"), "cluster", "n"), "members"
     )
-    blocks = members.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n") / BLOCK_ENTRIES)).cast("int").alias("blocks")
+
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        run = _chosen_sets(_or_bitmaps(chosen.select("doc_id")), width)
+        return texts.mapInArrow(run, "doc_id long, shingles binary").join(chosen, "doc_id")
+
+    pivot_links, settled = _settle(members, sets_of, percent)
+    sided = members.join(settled.withColumn("settled", F.lit(True)), "doc_id", "left").withColumn(
+        "settled", F.coalesce("settled", F.lit(False))
     )
-    chosen = texts.mapInArrow(_chosen_sets(_or_bitmaps(members.select("doc_id")), width), "doc_id long, shingles binary")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    blocks = sided.groupBy("cluster").agg(_blocks(~F.col("settled")).alias("open"), _blocks(F.col("settled")).alias("closed"))
+    # Settled rows have blocks of their own, which meet open blocks but not each other.
+    chosen = tables.stage(sided.join(blocks.where("open > 0"), "cluster"), "open_clusters")
+    draw = F.xxhash64("doc_id")
+    block = F.when(F.col("settled"), F.col("open") + F.pmod(draw, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(draw, F.col("open")))
+    others = F.sequence(F.lit(0), F.col("open") + F.when(F.col("settled"), 0).otherwise(F.col("closed")) - 1)
     rows = (
-        chosen.join(members.join(blocks, "cluster"), "doc_id")
-        .withColumn("block", block)
-        .select("doc_id", "shingles", "cluster", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        sets_of(chosen)
+        .withColumn("block", block.cast("int"))
+        .select("doc_id", "shingles", "cluster", "block", F.explode(others).alias("other"))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .drop("other")
     )
-    return rows.groupBy("cluster", "low", "high").applyInArrow(_multiply(percent), "a long, b long")
+    links = rows.groupBy("cluster", "low", "high").applyInArrow(_multiply(percent), "a long, b long")
+    return links.unionByName(pivot_links)
+
+
+def _blocks(counted: Column) -> Column:
+    """Blocks of bounded size for the counted rows of a group."""
+    rows, entries = F.count_if(counted), F.coalesce(F.sum(F.when(counted, F.col("n"))), F.lit(0))
+    return F.ceil(F.greatest(rows / BLOCK_ROWS, entries / BLOCK_ENTRIES)).cast("int")
+
+
+def _settle(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of pivots in clusters of several blocks, and the ids in each such cluster's largest linked group."""
+    spark = members.sparkSession
+    large = members.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").select("cluster")
+    rows = tables.stage(members.join(large, "cluster"), "large_clusters")
+    if rows.isEmpty():
+        return spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "doc_id long")
+    order = Window.partitionBy("cluster").orderBy(F.xxhash64("doc_id"), "doc_id")
+    pivots = tables.stage(rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PIVOTS).drop("nth"), "pivots")
+    pivot_sets = sets_of(pivots).select("cluster", F.col("doc_id").alias("b"), F.col("shingles").alias("pivot_shingles"), F.col("n").alias("pivot_n"))
+    pairs = (
+        sets_of(rows)
+        .join(pivot_sets, "cluster")
+        .where(100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n"))
+        .select(F.col("doc_id").alias("a"), "b", "shingles", "pivot_shingles")
+    )
+    links = tables.stage(pairs.mapInArrow(_linked_pairs(percent), "a long, b long").where("a <> b"), "pivot_links")
+    grouped = rows.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id")
+    sizes = grouped.groupBy("cluster", "root").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "root"))["root"].alias("root"))
+    return links, tables.stage(grouped.join(largest, ["cluster", "root"]).select("doc_id"), "settled")
 
 
 def documents_ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
