@@ -37,7 +37,7 @@ from tillbook.llm.words import shingle_sets
 COUNTER_BITS = 22
 COUNTER_PARTS = 64
 PAIRS_UP_TO = 48
-RANGE_ENTRIES = 1_000_000
+RANGE_ENTRIES = 250_000
 BLOCK_ROWS = 2048
 BLOCK_ENTRIES = 2_000_000
 PIVOTS = 8

@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.session import job_folder
 
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "8m"
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, through Spark's own file systems."""
+    """One Parquet table of a data folder, through Spark's own file systems.
+
+    Rows with whole texts are large, and both Spark and the Python worker hold a batch of them in
+    memory. So the session gets a limit of 8 MB a batch, unless it has its own.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
