@@ -41,3 +41,20 @@ def test_very_long_and_broken_pages():
     assert main_text("<p>x</p>" * 50_000, "", frozenset()).count("\n") == 49_999
     assert main_text("<div><p>open <b>tags &am", "", frozenset()) == "open tags &am"
     assert main_text("a<script>never closed", "", frozenset()) == "a"
+
+
+def texts_of_host(spark, htmls):
+    rows = [(n, f"https://site.example/{n}", html) for n, html in enumerate(htmls)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_title_and_lead_beside_the_body_stay(spark):
+    # Made-up pages: the last one has nearly all words of the host, in a list.
+    pages = [f"<article><h1>Title {n}</h1><p>Lead {n}</p><div class=body><p>{f'word{n} ' * 50}</p><ul><li>item {n}</ul></div></article>" for n in range(8)]
+    pages.append(f"<article><h1>Long</h1><ul><li>{'entry ' * 9000}</ul></article>")
+    texts = texts_of_host(spark, pages)
+    for n in range(8):
+        assert texts[n].split("\n") == [f"Title {n}", f"Lead {n}", " ".join([f"word{n}"] * 50), f"item {n}"]
+    assert texts[8].startswith("Long\nentry")
+    columns = [f"<div class=top><p>Lead {n} of the page</p></div><div class=body><p>{f'word{n} ' * 50}</p></div>" for n in range(8)]
+    assert all(text.startswith(f"Lead {n} of the page\nword{n}") for n, text in enumerate(texts_of_host(spark, columns)))

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import difflib
 import json
+import os
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -31,7 +32,6 @@ from tillbook.llm import tables
 MERGE_BUCKETS = 64
 LONGEST_WRAPPER = 400
 PAGES_FOR_BOILERPLATE = 5
-MAIN_SHARE = 0.6
 
 # Elements inside a line of text; all others begin and end blocks.
 INLINE = frozenset(
@@ -172,16 +172,18 @@ def align(left: list[Slot], right: list[Slot]) -> list[Slot]:
     return out
 
 
-def main_container(wrapper: list[Slot]) -> str:
-    """The innermost element that holds most of the host's prose, words in links aside."""
+def main_container(wrapper: list[Slot], dropped: Collection[str] = ()) -> str:
+    """The innermost element around all prose of the host, and never one inside an article or main element.
+
+    Slots in ``dropped`` and slots that are mostly links are no prose.
+    """
     prose: dict[str, int] = defaultdict(int)
     for slot in wrapper:
-        steps = slot.path.split("/")
-        for depth in range(len(steps) + 1):
-            prose["/".join(steps[:depth])] += max(0, slot.words - 2 * slot.linked)
-    enough = [path for path, words in prose.items() if words >= MAIN_SHARE * prose[""] and words > 0]
-    blocks = [p for p in enough if p.rpartition("/")[2].split(".")[0] not in ("p", "li", "td", "pre", "blockquote", "h1", "h2", "h3")]
-    return max(blocks, key=lambda p: (p.count("/") + bool(p), p), default="")
+        prose[slot.path] += slot.words - 2 * slot.linked
+    around = [path.split("/")[:-1] for path, words in prose.items() if words > 0 and path not in dropped]
+    shared = os.path.commonprefix(around) if around else []
+    whole = next((i + 1 for i, step in enumerate(shared) if step.split(".")[0] in ("article", "main")), len(shared))
+    return "/".join(shared[:whole])
 
 
 def boilerplate(wrapper: list[Slot]) -> list[str]:
@@ -238,7 +240,8 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed, html in zip(batch.column("wrapper").to_pylist(), tables.texts_of(batch, "html")):
             if packed not in rules:
                 wrapper = [Slot(*values) for values in json.loads(packed)]
-                rules[packed] = main_container(wrapper), frozenset(boilerplate(wrapper))
+                dropped = frozenset(boilerplate(wrapper))
+                rules[packed] = main_container(wrapper, dropped), dropped
             texts.append(main_text(html, *rules[packed]))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
