@@ -58,3 +58,15 @@ def test_title_and_lead_beside_the_body_stay(spark):
     assert texts[8].startswith("Long\nentry")
     columns = [f"<div class=top><p>Lead {n} of the page</p></div><div class=body><p>{f'word{n} ' * 50}</p></div>" for n in range(8)]
     assert all(text.startswith(f"Lead {n} of the page\nword{n}") for n, text in enumerate(texts_of_host(spark, columns)))
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages: equal copies, and near copies that differ in a counter, among articles of another template.
+    copies = ["<div class=post><p>Only text of this page</p></div>"] * 6
+    near = [f"<div class=story><p>{'long story ' * 40}</p></div><div class=count>{n}</div>" for n in range(6)]
+    others = [f"<div class=news><p>News number {n}</p></div><div class=end>Write to us</div>" for n in range(20)]
+    texts = texts_of_host(spark, copies + near + others)
+    assert texts[:6] == ["Only text of this page"] * 6
+    assert all(text.startswith("long story") for text in texts[6:12])
+    assert texts[12:] == [f"News number {n}" for n in range(20)]
+    assert all(text.startswith("long story") for text in texts_of_host(spark, near))

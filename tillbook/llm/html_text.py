@@ -6,14 +6,15 @@ wrapper, a regular expression without unions: slots that all pages share, option
 has one more or one fewer, and repeated slots such as the paragraphs of an article. A wrapper also tells
 which slots hold the same words on every page and where the prose is.
 
-Each task aligns the pages it reads; wrappers of a host then align with each other in two
-steps, so a host with a third of all pages is no burden. The text of a page is what its
-host's wrapper marks as content.
+Pages with equal slots count once. Each task aligns the pages it gets; wrappers of a host then align
+with each other in two steps, so a host with a third of all pages is no burden. The text of a page is
+what its host's wrapper marks as content.
 """
 
 from __future__ import annotations
 
 import difflib
+import hashlib
 import json
 import os
 import re
@@ -31,7 +32,11 @@ from tillbook.llm import tables
 
 MERGE_BUCKETS = 64
 LONGEST_WRAPPER = 400
+# Boilerplate has the same words on so many different pages of a host, and on this share of them.
 PAGES_FOR_BOILERPLATE = 5
+BOILERPLATE_SHARE = 0.5
+# A page with a smaller share of words of its own is one of many near copies of a text.
+OWN_SHARE = 0.05
 
 # Elements inside a line of text; all others begin and end blocks.
 INLINE = frozenset(
@@ -133,8 +138,12 @@ class Slot:
 
 def page_wrapper(html: str) -> list[Slot]:
     """The wrapper of a single page: runs of one slot are a repeated slot."""
+    return _wrapper_of(text_slots(html))
+
+
+def _wrapper_of(slots: list[tuple[str, str, int]]) -> list[Slot]:
     wrapper: list[Slot] = []
-    for path, text, linked in text_slots(html):
+    for path, text, linked in slots:
         mark = zlib.crc32(text.encode())
         if wrapper and wrapper[-1].path == path:
             last = wrapper[-1]
@@ -186,63 +195,105 @@ def main_container(wrapper: list[Slot], dropped: Collection[str] = ()) -> str:
     return "/".join(shared[:whole])
 
 
-def boilerplate(wrapper: list[Slot]) -> list[str]:
-    """Slots outside articles with the same words on all of many pages, on hosts where other slots differ."""
+def boilerplate(wrapper: list[Slot], pages: int = 0) -> list[str]:
+    """Slots outside articles with the same words on a large share of a host's different pages, where other slots differ.
+
+    ``pages`` is the number of different pages; without it, the slot on most pages is taken to be on all.
+    """
     if all(s.text is not None for s in wrapper):
         return []
-    varied = {s.path for s in wrapper if s.text is None}
-    same = {s.path for s in wrapper if s.text is not None and s.pages >= PAGES_FOR_BOILERPLATE}
-    return sorted(path for path in same - varied if not re.search(r"(^|/)article\b", path))
+    enough = max(PAGES_FOR_BOILERPLATE, BOILERPLATE_SHARE * (pages or max(s.pages for s in wrapper)))
+    varied = {s.path for s in wrapper if s.text is None or s.pages < enough}
+    return sorted(path for path in {s.path for s in wrapper} - varied if not re.search(r"(^|/)article\b", path))
 
 
 def main_text(html: str, container: str, dropped: frozenset[str]) -> str:
-    """Blocks in the container, one per line. A page without that container gives all its blocks."""
-    slots = [(path, text) for path, text, _ in text_slots(html) if path not in dropped]
-    inside = [text for path, text in slots if path == container or path.startswith(container + "/") or not container]
-    return "\n".join(inside or [text for _, text in slots])
+    """Blocks in the container, one per line. A page without that container gives all its blocks.
+
+    A page that has next to no words outside the dropped slots keeps them.
+    """
+    every = text_slots(html)
+    slots = [slot for slot in every if slot[0] not in dropped]
+    if len(slots) < len(every) and _words(slots) < OWN_SHARE * _words(every):
+        slots = every
+    inside = [text for path, text, _ in slots if path == container or path.startswith(container + "/") or not container]
+    return "\n".join(inside or [text for _, text, _ in slots])
+
+
+def _words(slots: list[tuple[str, str, int]]) -> int:
+    return sum(len(text.split()) for _, text, _ in slots)
+
 
+def _pack(pages: int, wrapper: list[Slot]) -> str:
+    return json.dumps([pages, [list(vars(s).values()) for s in wrapper]])
 
-def _pack(wrapper: list[Slot]) -> str:
-    return json.dumps([list(vars(s).values()) for s in wrapper])
+
+def _unpack(packed: str) -> tuple[int, list[Slot]]:
+    pages, slots = json.loads(packed)
+    return pages, [Slot(*values) for values in slots]
 
 
 def _page_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Host, digest of the slots and wrapper of each page that has text."""
     for batch in tables.slices(batches, "html", most=1 << 22):
-        by_host: dict[str, list[Slot]] = {}
+        rows = []
         for host, html in zip(batch.column("host").to_pylist(), tables.texts_of(batch, "html")):
-            by_host[host] = align(by_host.get(host, []), page_wrapper(html))
-        yield pa.RecordBatch.from_arrays([pa.array(by_host, pa.string()), pa.array(map(_pack, by_host.values()), pa.string())], names=["host", "wrapper"])
+            if slots := text_slots(html):
+                words = "\n".join(f"{path}\n{text}" for path, text, _ in slots)
+                rows.append((host, hashlib.blake2b(words.encode(), digest_size=16).digest(), _pack(1, _wrapper_of(slots))))
+        hosts, digests, wrappers = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.binary()), pa.array(wrappers, pa.string())], names=["host", "digest", "wrapper"])
+
+
+def _align_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        by_host: dict[str, tuple[int, list[Slot]]] = {}
+        for host, packed in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist()):
+            count, merged = by_host.get(host, (0, []))
+            pages, wrapper = _unpack(packed)
+            by_host[host] = count + pages, align(merged, wrapper)
+        yield pa.RecordBatch.from_arrays([pa.array(by_host, pa.string()), pa.array([_pack(*w) for w in by_host.values()], pa.string())], names=["host", "wrapper"])
+
+
+def _merged(table: pa.Table) -> tuple[int, list[Slot]]:
+    count, merged = 0, []
+    for pages, wrapper in map(_unpack, sorted(table.column("wrapper").to_pylist())):
+        count, merged = count + pages, align(merged, wrapper)
+    return count, merged
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    merged: list[Slot] = []
-    for packed in sorted(table.column("wrapper").to_pylist()):
-        merged = align(merged, [Slot(*values) for values in json.loads(packed)])
-    return pa.table({"host": table.column("host")[:1], "wrapper": pa.array([_pack(merged)], pa.string())})
+    return pa.table({"host": table.column("host")[:1], "wrapper": pa.array([_pack(*_merged(table))], pa.string())})
+
 
+def _rules(table: pa.Table) -> pa.Table:
+    pages, wrapper = _merged(table)
+    dropped = boilerplate(wrapper, pages)
+    return pa.table({"host": table.column("host")[:1], "rules": pa.array([json.dumps([main_container(wrapper, dropped), dropped])], pa.string())})
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) from all pages; ``pages`` has ``host`` and ``html``."""
-    partial = pages.mapInArrow(_page_wrappers, "host string, wrapper string")
+
+def host_rules(pages: DataFrame) -> DataFrame:
+    """``host`` and ``rules`` (JSON: the container and the slots to drop) from all pages; ``pages`` has ``host`` and ``html``."""
+    different = pages.mapInArrow(_page_wrappers, "host string, digest binary, wrapper string").distinct()
+    partial = different.select("host", "wrapper").mapInArrow(_align_pages, "host string, wrapper string")
     bucket = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_BUCKETS))
     return (
         partial.groupBy("host", bucket.alias("bucket"))
         .applyInArrow(_merge, "host string, wrapper string")
         .groupBy("host")
-        .applyInArrow(_merge, "host string, wrapper string")
+        .applyInArrow(_rules, "host string, rules string")
     )
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rules: dict[str | None, tuple[str, frozenset[str]]] = {None: ("", frozenset())}
+    known: dict[str | None, tuple[str, frozenset[str]]] = {None: ("", frozenset())}
     for batch in tables.slices(batches, "html", most=1 << 20):
         texts = []
-        for packed, html in zip(batch.column("wrapper").to_pylist(), tables.texts_of(batch, "html")):
-            if packed not in rules:
-                wrapper = [Slot(*values) for values in json.loads(packed)]
-                dropped = frozenset(boilerplate(wrapper))
-                rules[packed] = main_container(wrapper, dropped), dropped
-            texts.append(main_text(html, *rules[packed]))
+        for rules, html in zip(batch.column("rules").to_pylist(), tables.texts_of(batch, "html")):
+            if rules not in known:
+                container, dropped = json.loads(rules)
+                known[rules] = container, frozenset(dropped)
+            texts.append(main_text(html, *known[rules]))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -254,10 +305,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    wrappers = tables.stage(host_wrappers(rows.select("host", "html")), "wrappers")
+    rules = tables.stage(host_rules(rows.select("host", "html")), "host_rules")
     kind = rows.schema["page_id"].dataType.simpleString()
-    # Wrappers are files by now, so Spark knows their size when it picks the join.
-    texts = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    # The rules are files by now, so Spark knows their size when it picks the join.
+    texts = rows.join(rules, "host", "left").select("page_id", "url", "html", "rules")
     return texts.mapInArrow(_extract, f"page_id {kind}, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 
 
