@@ -70,3 +70,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(text.startswith("long story") for text in texts[6:12])
     assert texts[12:] == [f"News number {n}" for n in range(20)]
     assert all(text.startswith("long story") for text in texts_of_host(spark, near))
+
+
+def test_a_very_long_page_changes_no_other_page(spark):
+    # Made-up pages with a constant line before and one after the text.
+    pages = [f"<div><p>Before all texts</p><div class=body>Own text {n}</div><p>After all texts</p></div>" for n in range(12)]
+    long_page = "<div><p>Before all texts</p>" + "".join(f"<div class=body>Part {n}</div><pre>code {n}</pre>" for n in range(300)) + "<p>After all texts</p></div>"
+    for htmls in (pages, [*pages, long_page], [long_page, *pages]):
+        texts = [text for text in texts_of_host(spark, htmls) if not text.startswith("Part")]
+        assert texts == [f"Own text {n}" for n in range(12)]

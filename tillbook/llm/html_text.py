@@ -23,6 +23,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from tillbook.llm import tables
 
 MERGE_BUCKETS = 64
 LONGEST_WRAPPER = 400
+# A slot with more different texts than this varies; it bounds the size of wrappers.
+MOST_TEXTS = 1000
 # Boilerplate has the same words on so many different pages of a host, and on this share of them.
 PAGES_FOR_BOILERPLATE = 5
 BOILERPLATE_SHARE = 0.5
@@ -58,6 +61,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_IN_ARTICLE = re.compile(r"(^|/)article\b")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -125,7 +129,7 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
 
 @dataclass
 class Slot:
-    """One slot of a wrapper. ``text`` is a checksum of its words while all pages agree on them, else None."""
+    """One slot of a wrapper. ``texts`` has the number of pages by checksum of its words, or is None in articles and where they vary freely."""
 
     path: str
     optional: bool
@@ -133,7 +137,7 @@ class Slot:
     words: int
     linked: int
     pages: int
-    text: int | None
+    texts: dict[str, int] | None
 
 
 def page_wrapper(html: str) -> list[Slot]:
@@ -143,17 +147,28 @@ def page_wrapper(html: str) -> list[Slot]:
 
 def _wrapper_of(slots: list[tuple[str, str, int]]) -> list[Slot]:
     wrapper: list[Slot] = []
-    for path, text, linked in slots:
-        mark = zlib.crc32(text.encode())
-        if wrapper and wrapper[-1].path == path:
-            last = wrapper[-1]
-            last.repeated, last.words, last.linked = True, last.words + len(text.split()), last.linked + linked
-            last.text = zlib.crc32(text.encode(), last.text)
-        else:
-            wrapper.append(Slot(path, False, False, len(text.split()), linked, 1, mark))
+    seen: set[tuple[str, int]] = set()
+    for path, run in groupby(slots, key=lambda slot: slot[0]):
+        blocks = list(run)
+        words = sum(len(text.split()) for _, text, _ in blocks)
+        texts = None
+        if not _IN_ARTICLE.search(path):
+            mark = zlib.crc32("\n".join(text for _, text, _ in blocks).encode())
+            texts = {str(mark): int((path, mark) not in seen)}
+            seen.add((path, mark))
+        wrapper.append(Slot(path, False, len(blocks) > 1, words, sum(linked for _, _, linked in blocks), 1, texts))
     return wrapper
 
 
+def _all_texts(a: dict[str, int] | None, b: dict[str, int] | None) -> dict[str, int] | None:
+    if a is None or b is None:
+        return None
+    texts = dict(a)
+    for mark, pages in b.items():
+        texts[mark] = texts.get(mark, 0) + pages
+    return texts if len(texts) <= MOST_TEXTS else None
+
+
 def align(left: list[Slot], right: list[Slot]) -> list[Slot]:
     """The wrapper that both wrappers match: what only one has becomes optional."""
     if not left or not right:
@@ -161,8 +176,8 @@ def align(left: list[Slot], right: list[Slot]) -> list[Slot]:
     out: list[Slot] = []
 
     def both(a: Slot, b: Slot) -> Slot:
-        same = a.text if a.text == b.text else None
-        return Slot(a.path, a.optional or b.optional, a.repeated or b.repeated, a.words + b.words, a.linked + b.linked, a.pages + b.pages, same)
+        texts = _all_texts(a.texts, b.texts)
+        return Slot(a.path, a.optional or b.optional, a.repeated or b.repeated, a.words + b.words, a.linked + b.linked, a.pages + b.pages, texts)
 
     paths = [s.path for s in left], [s.path for s in right]
     if paths[0] == paths[1]:
@@ -171,7 +186,7 @@ def align(left: list[Slot], right: list[Slot]) -> list[Slot]:
         if kind == "equal":
             out += [both(x, y) for x, y in zip(left[a:b], right[c:d])]
         else:
-            out += [Slot(s.path, True, s.repeated, s.words, s.linked, s.pages, s.text) for s in [*left[a:b], *right[c:d]]]
+            out += [Slot(s.path, True, s.repeated, s.words, s.linked, s.pages, s.texts) for s in [*left[a:b], *right[c:d]]]
     if len(out) > LONGEST_WRAPPER:  # endlessly varied pages: what repeats anywhere becomes one repeated slot
         once: dict[str, Slot] = {}
         for slot in out:
@@ -200,11 +215,12 @@ def boilerplate(wrapper: list[Slot], pages: int = 0) -> list[str]:
 
     ``pages`` is the number of different pages; without it, the slot on most pages is taken to be on all.
     """
-    if all(s.text is not None for s in wrapper):
-        return []
-    enough = max(PAGES_FOR_BOILERPLATE, BOILERPLATE_SHARE * (pages or max(s.pages for s in wrapper)))
-    varied = {s.path for s in wrapper if s.text is None or s.pages < enough}
-    return sorted(path for path in {s.path for s in wrapper} - varied if not re.search(r"(^|/)article\b", path))
+    enough = max(PAGES_FOR_BOILERPLATE, BOILERPLATE_SHARE * (pages or max((s.pages for s in wrapper), default=0)))
+    by_path: dict[str, dict[str, int] | None] = {}
+    for slot in wrapper:
+        by_path[slot.path] = _all_texts(by_path.get(slot.path, {}), slot.texts)
+    same = [path for path, texts in by_path.items() if texts is not None and min(texts.values()) >= enough]
+    return sorted(same) if len(same) < len(by_path) else []
 
 
 def main_text(html: str, container: str, dropped: frozenset[str]) -> str:
