@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import odd_documents, sentence
+from tillbook.llm import bpe, training_order
 from tillbook.llm.training_order import permute, read_sequences, write_in_training_order
 
 
@@ -32,3 +33,19 @@ def test_shards_hold_every_text_whole(spark, scratch, odd):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/none")
     assert write_in_training_order(spark.read.parquet(f"{scratch}/none"), f"file://{scratch}/shards").collect() == []
+
+
+def test_documents_become_vocabulary_ids(spark, scratch, monkeypatch):
+    folder = f"{scratch}/shards"
+    monkeypatch.setattr(training_order, "job_folder", lambda *_: folder)
+    # Made-up texts; one spells out the end token.
+    texts = {i: sentence(i, i % 60) for i in range(300)} | {300: "before <|endoftext|> after"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    training_order.documents_training_order(spark, scratch)
+    stored = list(read_sequences(f"file://{folder}", 0))
+    order = permute(np.arange(len(stored)), len(stored), 1)
+    own = bpe.tokenizer(bpe.read_definition())
+    ids = np.frombuffer(b"".join(stored[s] for s in order), "<u2").astype("<u4")
+    parts = np.split(ids, np.flatnonzero(ids == own.special["<|endoftext|>"]) + 1)
+    got = sorted(part[:-1].tobytes() for part in parts if len(part) > 1)
+    assert got == sorted(ids for ids in own.encode(list(texts.values()), special=False) if ids)

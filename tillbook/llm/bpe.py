@@ -167,13 +167,16 @@ class Tokenizer:
             if len(words) != 1 or words[0] != chunk:
                 self.known[chunk] = b"".join([self.known[word] for word in words])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as packed little-endian 32-bit integers. Special tokens in it are kept whole."""
+    def encode(self, texts: list[str], special: bool = True) -> list[bytes]:
+        """Token ids of each text as packed little-endian 32-bit integers.
+
+        Special tokens in it are kept whole, or with ``special`` off encoded like any other text.
+        """
         if len(self.known) >= REMEMBERED_CHUNKS:
             self.known.clear()
         split = []
         for text in texts:
-            if self.special_pattern is None or not self.special_pattern.search(text):
+            if not special or self.special_pattern is None or not self.special_pattern.search(text):
                 split.append(self._chunks(text))
                 continue
             pieces = []

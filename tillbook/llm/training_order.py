@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import tables
+from tillbook.llm import bpe, tables
 from tillbook.llm.words import mix
 from tillbook.session import job_folder
 
@@ -27,6 +27,7 @@ SHARD_SEQUENCES = 8192
 ROUNDS = 6
 # Byte-level token ids are the UTF-8 bytes; 255 is in no UTF-8 text and ends each document.
 END_OF_TEXT = b"\xff"
+END_TOKEN = "<|endoftext|>"
 
 
 def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -50,6 +51,20 @@ def byte_ids(texts: list[str]) -> list[bytes]:
     return [text.encode() for text in texts]
 
 
+def vocabulary_ids(definition: str) -> tuple[Callable[[list[str]], list[bytes]], bytes]:
+    """An encoder to the ids of a tokenizer file's text, and its end token; ids take two bytes, or four in large vocabularies.
+
+    A text may spell out a special token. Its letters are encoded as such, so only real ends of texts have the end token.
+    """
+    own = bpe.tokenizer(definition)
+    kind = "<u2" if len(own.names) <= 1 << 16 else "<u4"
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [np.frombuffer(ids, "<u4").astype(kind).tobytes() for ids in bpe.tokenizer(definition).encode(texts, special=False)]
+
+    return encode, np.array([own.special[END_TOKEN]], kind).tobytes()
+
+
 def _sequences(encode: Callable[[list[str]], list[bytes]], end: bytes, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[list[int | None]]]]:
     """Cut a task's texts into sequences, and name the documents in each. The last one is filled up with end tokens."""
     rest, owners = b"", []
@@ -87,34 +102,39 @@ def write_in_training_order(
     ``end`` must divide ``sequence_bytes``. Returns ``slot``, ``shard``, ``byte_offset`` and ``doc_ids`` (the
     documents with tokens in it, in order), one row per sequence. Each text is in there once and
     whole. Null and empty texts are an end token alone. Texts are joined in the order of the input's
-    files, so ``docs`` must be read from files; the same files, splits and key give the same shards. An
+    rows, so the same files, splits and key give the same shards. Texts are encoded once, into a staged table. An
     empty table writes nothing. Shards appear under their names only when complete, so a task may run twice.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(data) for data, _ in _sequences(encode, end, sequence_bytes, batches))
-        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "sequences": [total]})
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, done = TaskContext.get().partitionId(), 0
+        for data, named in _sequences(encode, end, sequence_bytes, batches):
+            places = np.arange(done, done + len(data))
+            done += len(data)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(data), task)), pa.array(places), pa.array(named, pa.list_(pa.int64())), pa.array(data, pa.binary())],
+                names=["task", "place", "doc_ids", "tokens"],
+            )
 
+    sequences = tables.stage(rows.mapInArrow(cut, "task long, place long, doc_ids array<long>, tokens binary"), "sequences", "zstd")
     # One row per input split.
-    counts = {r.task: r.sequences for r in rows.mapInArrow(count, "task long, sequences long").collect()}
+    counts = {r.task: r.sequences for r in sequences.groupBy("task").agg(F.count("*").alias("sequences")).collect()}
     starts, total = {}, 0
     for task in sorted(counts):
         starts[task], total = total, total + counts[task]
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        index = starts[task]
-        for data, named in _sequences(encode, end, sequence_bytes, batches):
-            slots = permute(np.arange(index, index + len(data)), total, key)
-            index += len(data)
+        codec = pa.Codec("zstd", 3)  # packs ids closer than the shuffle's own compression
+        for batch in batches:
+            first = np.array([starts[task] for task in batch.column("task").to_pylist()], np.int64)
+            packed = [codec.compress(tokens.as_buffer(), asbytes=True) for tokens in batch.column("tokens")]
+            slots = permute(first + batch.column("place").to_numpy(), total, key)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(slots // shard_sequences), pa.array(slots), pa.array(named, pa.list_(pa.int64())), pa.array(data, pa.binary())],
+                [pa.array(slots // shard_sequences), pa.array(slots), batch.column("doc_ids"), pa.array(packed, pa.binary())],
                 names=["shard", "slot", "doc_ids", "tokens"],
             )
-        if index != starts[task] + counts[task]:
-            raise ValueError("the input's splits changed between two reads; read it from unchanged files")
 
     def write(table: pa.Table) -> pa.Table:
         table = table.sort_by("slot")
@@ -122,16 +142,17 @@ def write_in_training_order(
         files, path = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(path, recursive=True)
         name = f"{path}/shard-{shard:08d}.bin"
+        codec = pa.Codec("zstd")
         draft = f"{name}.{TaskContext.get().taskAttemptId()}"
         with files.open_output_stream(draft) as out:
             for tokens in table.column("tokens"):
-                out.write(tokens.as_buffer())
+                out.write(codec.decompress(tokens.as_buffer(), sequence_bytes))
         files.move(draft, name)
         offset = pa.array((table.column("slot").to_numpy() - shard * shard_sequences) * sequence_bytes)
         return pa.table([table.column("slot"), table.column("shard"), offset, table.column("doc_ids")], names=["slot", "shard", "byte_offset", "doc_ids"])
 
     # The permutation fills every shard with equally many sequences, so groups are even and small.
-    placed = rows.mapInArrow(place, "shard long, slot long, doc_ids array<long>, tokens binary")
+    placed = sequences.mapInArrow(place, "shard long, slot long, doc_ids array<long>, tokens binary")
     written = placed.groupBy("shard").applyInArrow(write, "slot long, shard long, byte_offset long, doc_ids array<long>")
     return tables.stage(written, "shard_index") if total else spark.createDataFrame([], written.schema)
 
@@ -149,8 +170,9 @@ def read_sequences(folder: str, start: int, sequence_bytes: int = SEQUENCE_BYTES
 
 
 def documents_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as byte-level sequences in training order, in a new folder of shards."""
+    """All documents as sequences of vocabulary ids in training order, in a new folder of shards."""
     folder = job_folder(spark, "training_order")
     if "://" not in folder and not folder.startswith("file:"):
         folder = f"file://{folder}"
-    return write_in_training_order(tables.read(spark, data_dir, "documents"), folder)
+    encode, end = vocabulary_ids(bpe.read_definition())
+    return write_in_training_order(tables.read(spark, data_dir, "documents"), folder, encode=encode, end=end)
