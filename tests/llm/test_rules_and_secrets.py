@@ -78,3 +78,10 @@ def test_secrets(spark):
 def test_plain_strings_are_not_random():
     for text in ("aaaaaaaaaaaaaaaaaaaaaaaaa1", "internationalisation2024", "0000000000000000000000001a", "2024-01-02-03-04-05-06"):
         assert random_span(text) is None
+
+
+def test_placeholders_excuse_only_their_own_part():
+    key = "9fK2Zq8Xv2Lm9Tr4Wy7Bn3Kp6Hd1"  # made up for the test
+    for text in (f"/example/{key}", f"example_key={key}", f"{key}/id-12345678", f"/a/xxxx/{key}/placeholder"):
+        assert any(key in text[a:b] for a, kind, b in find_secrets(text) if kind == 3), text
+    assert find_secrets(f"example{key} /some/example/folder/2024 Zq8Xexample2Lm9Tr4Wy7Bn3") == []

@@ -4,7 +4,8 @@ Known forms are assignments to a password-like name, access key ids and long hex
 Beyond them, every long run of key characters is a candidate. A window slides over it and the
 Shannon entropy of the window follows from letter counts that change by one letter in and one
 out per step. What counts as random depends on the class of the characters: hexadecimal windows
-reach at most 4 bits, windows of letters and digits more. Allow-listed strings are left alone.
+reach at most 4 bits, windows of letters and digits more. Allow-listed strings are left alone; a
+placeholder word excuses only the part of a run that it stands in.
 """
 
 from __future__ import annotations
@@ -33,12 +34,15 @@ WINDOW = 20
 HEX_BITS, MIXED_BITS = 3.1, 3.7
 _HEX_ONLY = re.compile(r"[0-9A-Fa-f-]+")
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
-# Random-looking strings that are no secrets: UUIDs, alphabets and counting, placeholders, paths of plain words, dates.
+# Random-looking strings that are no secrets: UUIDs, paths of plain words, dates.
 ALLOWED = re.compile(
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|.*(abcdefgh|12345678|01234567|example|placeholder|xxxx).*"
+    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|[/_=-]*[A-Za-z]+([/_=-]+([A-Za-z]+|[0-9]{1,4}))*[/_=-]*|[0-9_=/+-]+",
     re.IGNORECASE,
 )
+# Alphabets and counting, and words that mark a made-up value.
+_PLACEHOLDER = re.compile("abcdefgh|12345678|01234567|example|placeholder|xxxx", re.IGNORECASE)
+_PART = re.compile("[A-Za-z0-9]+")
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -62,6 +66,21 @@ def random_span(text: str) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def without_placeholders(run: str) -> list[tuple[int, str]]:
+    """Start and text of what is left of a run of key characters when parts with placeholders are cut out."""
+    if not _PLACEHOLDER.search(run):
+        return [(0, run)]
+    left: list[tuple[int, int]] = []
+    joined = False
+    for part in _PART.finditer(run):
+        if _PLACEHOLDER.search(part[0]):
+            joined = False
+        else:
+            left.append((left.pop()[0] if joined else part.start(), part.end()))
+            joined = True
+    return [(start, run[start:end]) for start, end in left]
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in code points, in order; kinds are places in ``KINDS``.
 
@@ -72,11 +91,12 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = list(spans)
     for m in _CANDIDATE.finditer(text):
-        found = random_span(m[0])
-        if found:
-            start, end = m.start() + found[0], m.start() + found[1]
-            if all(b <= start or end <= a for a, _, b in known):
-                spans.append((start, 3, end))
+        for offset, text_left in without_placeholders(m[0]):
+            found = random_span(text_left)
+            if found:
+                start, end = m.start() + offset + found[0], m.start() + offset + found[1]
+                if all(b <= start or end <= a for a, _, b in known):
+                    spans.append((start, 3, end))
     return sorted(spans)
 
 
