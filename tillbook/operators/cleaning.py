@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import customer_label, parse_timestamp_strict
-from tillbook.schema import CLEAN_COLUMNS, DATA_COLUMNS, INVOICE_DATE_FORMAT, POSITION_COLUMNS
+from tillbook.schema import CLEAN_COLUMNS, DATA_COLUMNS, INVOICE_DATE_FORMAT, POSITION_COLUMNS, STORED_CLEAN_SCHEMA
 
 
 def dedup_exact(
@@ -172,20 +172,25 @@ def impute_group_mode(
     return lines.where(~needs).unionByName(filled)
 
 
-def typed_kept_lines(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
+def typed_kept_lines(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT, origin: bool = False) -> DataFrame:
     """Steps 1-6: kept lines with the date parsed and the customer label set.
 
+    With ``origin`` the customer number as landed and whether the line came without a description
+    are kept in two more columns.
+
     Equal to the clean lines in every column but Description, so whatever
     does not read descriptions (the facts, the customer dimension, the
     summaries) can start here and skip the fill.
     """
     lines = kept_lines(raw)
     lines = parse_invoice_date(lines, "InvoiceDate", date_format)
-    return normalize_customer_id(lines, "CustomerID").select(*CLEAN_COLUMNS)
+    lines = lines.withColumns({"customer_number": F.col("CustomerID"), "no_description": F.col("Description").isNull()})
+    columns = STORED_CLEAN_SCHEMA.fieldNames() if origin else CLEAN_COLUMNS
+    return normalize_customer_id(lines, "CustomerID").select(*columns)
 
 
 def clean_lines(
-    raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT, materialize: bool = True
+    raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT, materialize: bool = True, origin: bool = False
 ) -> DataFrame:
     """All cleaning steps: raw lines (NaN allowed) -> clean lines.
 
@@ -200,11 +205,12 @@ def clean_lines(
     ``spark.checkpoint.dir``; this runs a job now), which also cuts the
     lineage that a lost executor would have to recompute. A session without
     a checkpoint folder skips the barrier and gets the same rows.
+    ``origin`` is that of :func:`typed_kept_lines`.
     """
-    lines = typed_kept_lines(raw, date_format)
+    lines = typed_kept_lines(raw, date_format, origin)
     if materialize and raw.sparkSession.sparkContext.getCheckpointDir():
         lines = lines.checkpoint(eager=True)
-    return impute_group_mode(lines).select(*CLEAN_COLUMNS)
+    return impute_group_mode(lines).select(*lines.columns)
 
 
 def cleaning_receipt(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ is written once, and nothing is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from tillbook.operators import layout, metadata, quality, star, summaries
 from tillbook.operators.cleaning import clean_lines, rejected_lines
-from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA
-from tillbook.sources.warehouse import Warehouse, run_tag
+from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA, STORED_CLEAN_SCHEMA
+from tillbook.sources.warehouse import PublishedRun, Warehouse, run_tag
 
 LANDED_LINES = "landed_lines"
 CLEAN_LINES = "clean_lines"
@@ -35,6 +35,8 @@ METADATA = "metadata"
 CACHE_BY_COUNTRY = "cache_sales_by_country"
 CACHE_BY_MONTH = "cache_sales_by_month"
 
+STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
+
 # Tags that sort before every run tag: an empty declared table, then history
 # carried over from before the first run.
 DECLARED_TAG = "00000000T000000000000"
@@ -43,7 +45,7 @@ PRIOR_TAG = "00000000T000000000001"
 RAW_LINE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "received_at"])
 SNAPSHOT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("version_ts", T.TimestampNTZType())])
 
-_FACT_OPTIONS = {
+FACT_OPTIONS = {
     "parquet.bloom.filter.enabled#stock_code": "true",
     "parquet.block.size": str(layout.ROW_GROUP_BYTES),
 }
@@ -76,7 +78,7 @@ def in_parallel(*steps: Callable[[], object]) -> list[object]:
 def clean_feed(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
     """Clean the raw feed (NaN as NULL) and write the clean lines once per run."""
     tag = run_tag(run_ts)
-    wh.write(clean_lines(raw), CLEAN_LINES, tag)
+    wh.write(clean_lines(raw, origin=True), CLEAN_LINES, tag)
     return wh.read(CLEAN_LINES, tag, CLEAN_SCHEMA)
 
 
@@ -116,7 +118,7 @@ def load_star_schema(wh: Warehouse, clean: DataFrame, run_ts: datetime) -> DataF
             FACT_SALES,
             tag,
             partition_by=("month",),
-            options=_FACT_OPTIONS,
+            options=FACT_OPTIONS,
         ),
     )
     return star.row_counts(star_tables(wh, tag))
@@ -164,10 +166,10 @@ def seed_history(wh: Warehouse, table: str, prior: DataFrame | None) -> None:
         wh.write(prior, table, PRIOR_TAG)
 
 
-def quality_check_run(wh: Warehouse, run_ts: datetime) -> DataFrame:
-    """Run the seven checks on this run's star tables; append the report to the log."""
+def quality_check_run(wh: Warehouse, run_ts: datetime, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Run the seven checks on star tables, by default this run's; append the report to the log."""
     tag = run_tag(run_ts)
-    tables = star_tables(wh, tag)
+    tables = tables or star_tables(wh, tag)
     report = quality.quality_report(tables[FACT_SALES], tables[DIM_CUSTOMERS], tables[DIM_PRODUCTS])
     wh.write(quality.stamp_report(report, run_ts), QUALITY_LOG, tag)
     return wh.read(QUALITY_LOG, tag, QUALITY_LOG_SCHEMA)
@@ -203,10 +205,10 @@ def _metadata_before(wh: Warehouse, tag: str) -> DataFrame:
     return wh.spark.read.schema(METADATA_SCHEMA).parquet(earlier)
 
 
-def refresh_metadata(wh: Warehouse, run_ts: datetime) -> DataFrame:
-    """Upsert description, lineage, live row count and time of the star tables."""
+def refresh_metadata(wh: Warehouse, run_ts: datetime, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Upsert description, lineage, live row count and time of star tables, by default this run's."""
     tag = run_tag(run_ts)
-    counts = star.row_counts(star_tables(wh, tag))
+    counts = star.row_counts(tables or star_tables(wh, tag))
     fresh = metadata.metadata_rows(wh.spark, counts, run_ts)
     wh.write(metadata.upsert(_metadata_before(wh, tag), fresh), METADATA, tag)
     return wh.read(METADATA, tag, METADATA_SCHEMA)
@@ -236,6 +238,81 @@ def summary_cache(wh: Warehouse, tag: str | None = None) -> DataFrame:
     return by_country.unionByName(by_month)
 
 
+_SUMMARY_FIELDS = [
+    T.StructField("num_sales", T.LongType()),
+    T.StructField("total_items", T.LongType()),
+    T.StructField("total_revenue", T.DoubleType()),
+]
+# The tables that become visible together when a run is finished, as they are stored.
+RUN_SCHEMAS = {
+    CLEAN_LINES: STORED_CLEAN_SCHEMA,
+    DIM_CUSTOMERS: STAR_SCHEMAS[DIM_CUSTOMERS],
+    DIM_PRODUCTS: STAR_SCHEMAS[DIM_PRODUCTS],
+    FACT_SALES: layout.MONTH_FACT_SCHEMA,
+    CACHE_BY_COUNTRY: T.StructType([T.StructField("country", T.StringType()), *_SUMMARY_FIELDS]),
+    CACHE_BY_MONTH: T.StructType([T.StructField("month", T.StringType()), *_SUMMARY_FIELDS]),
+}
+
+
+def publish_run(wh: Warehouse, run_ts: datetime) -> None:
+    """Let readers see the tables that the run ``run_ts`` wrote, now that all are there."""
+    tag = run_tag(run_ts)
+    folders = {name: wh.version_path(name, tag) for name in RUN_SCHEMAS}
+    if missing := sorted(name for name, path in folders.items() if path is None):
+        raise ValueError(f"run {tag} is not finished: {', '.join(missing)} not written")
+    wh.publish(tag, {name: [path] for name, path in folders.items()})
+
+
+def stored_table(wh: Warehouse, run: PublishedRun, name: str) -> DataFrame:
+    """One table of a run with all stored columns, from all of its folders."""
+    reader = wh.spark.read.schema(RUN_SCHEMAS[name]).option("basePath", wh.table_path(name))
+    return reader.parquet(*run.folders[name]).select(*RUN_SCHEMAS[name].fieldNames())
+
+
+def published_table(wh: Warehouse, run: PublishedRun, name: str) -> DataFrame:
+    """One table of a run with its public columns."""
+    stored = stored_table(wh, run, name)
+    public = {CLEAN_LINES: CLEAN_SCHEMA, FACT_SALES: layout.FACT_SCHEMA}.get(name, RUN_SCHEMAS[name])
+    return stored.select(*public.fieldNames())
+
+
+def table_columns(wh: Warehouse) -> DataFrame:
+    """Columns, types and row count of the declared tables, as readers see them now."""
+    run = wh.published()
+    rows = None
+    for name, stored in STAR_SCHEMAS.items():
+        if run and name in run.folders:
+            table = published_table(wh, run, name)
+        else:
+            table = read_fact_sales(wh) if name == FACT_SALES else wh.read(name, schema=stored)
+        columns = F.array(
+            *[
+                F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"))
+                for i, (c, kind) in enumerate(table.dtypes, start=1)
+            ]
+        )
+        described = table.agg(F.count(F.lit(1)).alias("table_rows")).select(
+            F.lit(name).alias("table_name"), F.inline(columns), "table_rows"
+        )
+        rows = described if rows is None else rows.unionByName(described)
+    return rows
+
+
+def published_totals(wh: Warehouse) -> DataFrame:
+    """What readers see now: per table its run, rows and units sold (null for dimensions)."""
+    run = wh.published()
+    if run is None:
+        raise ValueError("no finished run to read")
+    units = {FACT_SALES: "quantity", CACHE_BY_COUNTRY: "total_items", CACHE_BY_MONTH: "total_items"}
+    rows = None
+    for name in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, CACHE_BY_COUNTRY, CACHE_BY_MONTH):
+        total = F.sum(units[name]) if name in units else F.lit(None).cast("bigint")
+        one = published_table(wh, run, name).agg(F.count(F.lit(1)).alias("row_count"), total.alias("total_items"))
+        one = one.select(F.lit(name).alias("table_name"), F.lit(run.run_ts).cast("timestamp_ntz").alias("run_ts"), *one.columns)
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
+
+
 def etl_full_refresh(
     wh: Warehouse,
     raw: DataFrame,
@@ -247,7 +324,7 @@ def etl_full_refresh(
 
     Steps: clean; then load and snapshot side by side; then checks
     (appended to the log; a failure stops nothing), metadata and summaries
-    side by side. Rerunning with the same ``run_ts`` resumes a stopped run;
+    side by side. Readers see the new tables once all are written. Rerunning with the same ``run_ts`` resumes a stopped run;
     a later ``run_ts`` is a new run.
     """
     in_parallel(
@@ -264,6 +341,7 @@ def etl_full_refresh(
         lambda: refresh_metadata(wh, run_ts),
         lambda: build_summary_cache(wh, run_ts),
     )
+    publish_run(wh, run_ts)
     return refresh_receipt(wh, run_ts)
 
 
@@ -294,17 +372,21 @@ WAREHOUSE_VIEWS = (
 
 
 def register_views(wh: Warehouse, tag: str | None = None) -> list[str]:
-    """Expose the newest version of each warehouse table to SQL as a temporary view.
+    """Expose each warehouse table to SQL as a temporary view.
 
-    Afterwards ``spark.sql("SELECT ... FROM fact_sales ...")`` reads the
+    The tables of a refresh are those of the newest finished run, so a refresh that is under way does not
+    show. Before the first finished run, and for the others, the newest version counts. Afterwards ``spark.sql("SELECT ... FROM fact_sales ...")`` reads the
     tables by name; the quality log view holds every run. Returns the names
     of the views created (tables never written are skipped).
     """
     created = []
+    run = wh.published() if tag is None else None
     for name in WAREHOUSE_VIEWS:
         if wh.latest_path(name) is None:
             continue
-        if name == FACT_SALES:
+        if run and name in run.folders:
+            df = published_table(wh, run, name)
+        elif name == FACT_SALES:
             df = read_fact_sales(wh, tag)
         elif name == QUALITY_LOG:
             df = quality_log(wh)

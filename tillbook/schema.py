@@ -53,6 +53,16 @@ CLEAN_SCHEMA = T.StructType(
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_SCHEMA.fields]
 
+# Stored beside the clean lines: what cleaning changed in a line, so that a later load can tell
+# whether a new line repeats it.
+STORED_CLEAN_SCHEMA = T.StructType(
+    [
+        *CLEAN_SCHEMA.fields,
+        T.StructField("customer_number", T.DoubleType()),
+        T.StructField("no_description", T.BooleanType()),
+    ]
+)
+
 # Star schema: fact column <- clean column.
 FACT_MAPPING = [
     ("invoice_no", "InvoiceNo"),

@@ -9,6 +9,8 @@ Nothing is ever overwritten or deleted:
 * "append to the table" writes a new version; readers take the union;
 * rerunning a write under a tag that already committed is skipped (or raises,
   for immutable snapshots), which makes a restarted job idempotent;
+* a finished run publishes the folders of all its tables in one record, written last, so
+  readers who follow the newest record never see tables of two runs together;
 * a tag whose earlier attempt stopped part-way gets a fresh attempt folder
   ``v=<tag>~<n>`` beside the unfinished one.
 
@@ -18,7 +20,8 @@ same code runs on local disks, HDFS or object stores.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,7 @@ from pyspark.sql import types as T
 
 _PREFIX = "v="
 _MARKER = "_SUCCESS"
+_RUNS = "published_runs"
 
 
 def run_tag(run_ts: datetime) -> str:
@@ -37,6 +41,18 @@ class VersionExistsError(RuntimeError):
     """A version with this tag has already been committed."""
 
 
+@dataclass(frozen=True)
+class PublishedRun:
+    """The tables of one finished run; a table may lie in several folders, older ones first."""
+
+    tag: str
+    folders: dict[str, list[str]]
+
+    @property
+    def run_ts(self) -> datetime:
+        return datetime.strptime(self.tag, "%Y%m%dT%H%M%S%f")
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -161,3 +177,24 @@ class Warehouse:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- finished runs ---------------------------------------------------
+    def publish(self, tag: str, folders: Mapping[str, Sequence[str]]) -> None:
+        """Make the tables of a run visible to readers, all at the same moment.
+
+        ``folders`` holds the paths that :meth:`write` gave. The record is a version like any other, so it
+        counts once Spark has committed it. A run that stops earlier stays invisible.
+        """
+        rows = [(t, i, p.removeprefix(f"{self.root}/")) for t, paths in folders.items() for i, p in enumerate(paths)]
+        record = self.spark.createDataFrame(rows, "table_name string, place int, folder string")
+        self.write(record.coalesce(1), _RUNS, tag)
+
+    def published(self, before: str | None = None) -> PublishedRun | None:
+        """The newest finished run (with a tag before ``before``, if given); None if there is none."""
+        path = self.latest_path(_RUNS) if before is None else self.latest_before(_RUNS, before)
+        if path is None:
+            return None
+        folders: dict[str, list[str]] = {}
+        for row in self.spark.read.parquet(path).orderBy("table_name", "place").collect():
+            folders.setdefault(row.table_name, []).append(f"{self.root}/{row.folder}")
+        return PublishedRun(path.rpartition(_PREFIX)[2].partition("~")[0], folders)
