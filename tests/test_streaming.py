@@ -10,10 +10,13 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import types as T
 
 from tillbook.operators import cleaning, profiling, star, summaries
-from tillbook.schema import DATA_COLUMNS, RAW_SCHEMA
+from tillbook.plans import jobs
+from tillbook.schema import DATA_COLUMNS, QUALITY_LOG_SCHEMA, RAW_SCHEMA
 from tillbook.sources.retail import null_nans
+from tillbook.sources.delta_tables import DeltaTable, added_up, merged_by
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.feed import FeedStreams
 
@@ -45,6 +48,8 @@ def run(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("stream"))
     landing = os.path.join(root, "landing")
     wh = Warehouse(spark, os.path.join(root, "warehouse"))
+    history = [(datetime(2023, 1, 1), 1, "Missing customer_id in fact_sales", 0, "Pass", 10, True)]
+    jobs.seed_history(wh, jobs.QUALITY_LOG, spark.createDataFrame(history, QUALITY_LOG_SCHEMA))
     checkpoints = os.path.join(root, "checkpoints")
     pattern = os.path.join(landing, "round-*")
     spark.createDataFrame(FIRST, RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "round-1"))
@@ -87,3 +92,43 @@ def test_profile_and_receipts(run):
     assert (first.rows, first.surplus_copies, first.no_customer, first.bad_quantity, first.cancelled) == (5, 1, 1, 1, 1)
     second = receipts["exports/2023-02-27/s0.csv"]
     assert (second.rows, second.bad_price, second.received_at) == (4, 1, T2)
+
+
+def test_checks_are_logged_once_per_batch(run):
+    streams, raw = run
+    rows = sorted((r.run_ts, r.check_no, r.bad_rows, r.total_rows, r.all_passed) for r in streams.quality_checks().collect())
+    assert rows == [(at, no, 0, total, True) for at, total in ((T1, 2), (T2, 4)) for no in range(1, 8)]
+    assert jobs.quality_log(streams.wh).count() == 15
+
+
+def test_a_late_dimension_row_takes_a_violation_back(spark, scratch):
+    """The sales of two batches are made up; the customer's attributes come with the second."""
+    streams = FeedStreams(spark, scratch, Warehouse(spark, scratch), scratch)
+    landed = spark.createDataFrame([(T1,)], "received_at timestamp_ntz")
+    first = "struct('f' AS src_file, 1L AS src_line, 'France' AS country)"
+    other = f"SELECT '1' AS customer_id, {first} AS first, 5L AS num_sales, 5L AS total_items, 1.0 AS revenue"
+    batches = [f"{other} UNION ALL SELECT '2', null, 3L, 3L, 1.0", f"SELECT '2' AS customer_id, {first} AS first, 0L AS num_sales, 0L AS total_items, 0.0 AS revenue"]
+    found = []
+    for i, batch in enumerate(batches):
+        tag = f"{i:012d}"
+        streams._customers.add(spark.sql(batch), tag)
+        streams._line_counts.add(spark.sql("SELECT 8L AS distinct_lines, 8L AS total_rows, 0L AS q1, 0L AS q2, 0L AS q3, 0L AS q4"), tag)
+        streams._log_checks(landed, tag)
+        rows = spark.read.parquet(streams.wh.version_path(jobs.QUALITY_LOG, tag)).where("bad_rows > 0").collect()
+        found.append([(r.check_no, r.status, r.all_passed) for r in rows])
+    assert found == [[(5, "Fail (3 rows affected)", False)], []]
+
+
+def test_batches_are_merged_and_count_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = T.StructType.fromDDL("k string, n bigint")
+    totals = DeltaTable(wh, "totals", schema, merged_by(["k"], *added_up("n")), merge_after=3)
+    log = DeltaTable(wh, "log", schema, merge_after=3)
+    for i in [0, 1, 1, 2, 3, 4, 5, 5, 6]:
+        batch = spark.createDataFrame([("a", 1), (f"b{i}", i)], schema)
+        totals.add(batch, f"{i:03d}")
+        log.add(batch, f"{i:03d}")
+    assert dict(_rows(totals.current())) == {"a": 7, **{f"b{i}": i for i in range(7)}}
+    assert dict(_rows(totals.current("004"))) == {"a": 5, **{f"b{i}": i for i in range(5)}}
+    assert _rows(log.current()) == sorted([("a", 1)] * 7 + [(f"b{i}", i) for i in range(7)], key=str)
+    assert [tag for tag, _ in wh.committed("log_merged")] == ["002", "005"]

@@ -38,12 +38,12 @@ def orphan_measures(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     first (map-side), so the anti-join sees keys, not lines, and a hot key
     cannot skew it. No side is broadcast by force.
     """
-    keys = fact.groupBy(F.col(fact_key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    dim_keys = dim.select(F.col(dim_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    orphans = keys.join(dim_keys, "_key", "left_anti")
+    keys = fact.groupBy(F.col(fact_key).alias("key")).agg(F.count(F.lit(1)).alias("facts"))
+    dim_keys = dim.select(F.col(dim_key).alias("key")).where(F.col("key").isNotNull()).distinct()
+    orphans = keys.join(dim_keys, "key", "left_anti")
     fact_side = orphans.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans"),
-        F.coalesce(F.sum(F.when(F.col("_key").isNotNull(), F.col("_n"))), F.lit(0)).alias("orphans_keyed"),
+        F.coalesce(F.sum("facts"), F.lit(0)).alias("orphans"),
+        F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("facts"))), F.lit(0)).alias("orphans_keyed"),
     )
     dim_side = dim.agg(
         F.count(F.lit(1)).alias("dim_rows"), F.count_if(F.col(dim_key).isNull()).alias("dim_nulls")
@@ -82,32 +82,41 @@ def duplicate_key_count(dim: DataFrame, key: str) -> DataFrame:
     return dim.agg((F.count(F.lit(1)) - F.count_distinct(key)).cast("bigint").alias("bad_rows"))
 
 
-def check_counts(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """One row with the fact row count and the violations of all seven checks.
-
-    Checks 1-4 and the row count share one scan of the facts; the two
-    ``NOT IN`` checks and the duplicate check add their own small aggregates.
-    The pieces are one-row frames stacked and merged by a global ``max``.
-    """
-    fact_row = fact.agg(
+def line_violations() -> list[Column]:
+    """Aggregates over facts: their number and the violations of checks 1 to 4, all of which add up over batches."""
+    return [
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
         _count_if(F.col("customer_id").isNull(), "q1"),
         _count_if(F.col("stock_code").isNull(), "q2"),
         _count_if(F.col("quantity") <= 0, "q3"),
         _count_if(F.col("unit_price") <= 0, "q4"),
-    )
-    q5 = orphan_count(fact, dim_customers, "customer_id", "customer_id").select(F.col("bad_rows").alias("q5"))
-    q6 = orphan_count(fact, dim_products, "stock_code", "stock_code").select(F.col("bad_rows").alias("q6"))
-    q7 = duplicate_key_count(dim_customers, "customer_id").select(F.col("bad_rows").alias("q7"))
-    names = ["total_rows", "q1", "q2", "q3", "q4", "q5", "q6", "q7"]
+    ]
 
-    def widen(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast("bigint").alias(n) for n in names])
 
-    stacked = widen(fact_row).unionByName(widen(q5)).unionByName(widen(q6)).unionByName(widen(q7))
+def combined_counts(*parts: DataFrame) -> DataFrame:
+    """One row with the fact row count and the violations q1 to q7, from one-row frames that hold some of them each."""
+    names = ["total_rows", *[f"q{no}" for no, _ in CHECK_NAMES]]
+    rows = [p.select(*[F.col(n) if n in p.columns else F.lit(None).cast("bigint").alias(n) for n in names]) for p in parts]
+    stacked = rows[0]
+    for row in rows[1:]:
+        stacked = stacked.unionByName(row)
     return stacked.agg(*[F.max(n).alias(n) for n in names])
 
 
+def check_counts(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """One row with the fact row count and the violations of all seven checks.
+
+    Checks 1-4 and the row count share one scan of the facts; the two
+    ``NOT IN`` checks and the duplicate check add their own small aggregates.
+    """
+    return combined_counts(
+        fact.agg(*line_violations()),
+        orphan_count(fact, dim_customers, "customer_id", "customer_id").withColumnRenamed("bad_rows", "q5"),
+        orphan_count(fact, dim_products, "stock_code", "stock_code").withColumnRenamed("bad_rows", "q6"),
+        duplicate_key_count(dim_customers, "customer_id").withColumnRenamed("bad_rows", "q7"),
+    )
+
+
 def quality_report(
     fact: DataFrame,
     dim_customers: DataFrame,
@@ -119,7 +128,11 @@ def quality_report(
     ``status`` is ``Pass`` or ``Fail (N rows affected)``; ``all_passed`` says
     whether every check found zero. The fact row count is reported, not judged.
     """
-    row = check_counts(fact, dim_customers, dim_products)
+    return report_rows(check_counts(fact, dim_customers, dim_products), checks)
+
+
+def report_rows(row: DataFrame, checks: Sequence[tuple[int, str]] = CHECK_NAMES) -> DataFrame:
+    """The report from the row of :func:`check_counts` or :func:`combined_counts`."""
     passed = F.lit(True)
     for no, _ in checks:
         passed = passed & (F.col(f"q{no}") == 0)

@@ -92,11 +92,12 @@ class Warehouse:
             out.append((tag, int(attempt or 0), f"{self.table_path(table)}/{name}"))
         return sorted(out)
 
-    def committed(self, table: str) -> list[tuple[str, str]]:
-        """(tag, path) of committed versions, oldest first, one per tag."""
+    def committed(self, table: str, after: str | None = None, until: str | None = None) -> list[tuple[str, str]]:
+        """(tag, path) of committed versions, oldest first, one per tag; ``after`` and ``until`` bound the tags."""
         seen: dict[str, str] = {}
         for tag, _, path in self._folders(table):
-            if tag not in seen and self._exists(f"{path}/{_MARKER}"):
+            wanted = (after is None or tag > after) and (until is None or tag <= until)
+            if wanted and tag not in seen and self._exists(f"{path}/{_MARKER}"):
                 seen[tag] = path
         return sorted(seen.items())
 

@@ -1,31 +1,25 @@
 """Continuous load of landed feed files with Structured Streaming.
 
-Three streaming queries read the same landing folder of raw-line Parquet
-files and keep warehouse tables current, batch by batch:
-
-* **lines** -- a streaming aggregation over the eight data columns (NaN as
-  NULL) keeps every line ever seen in the state store, with the first and
-  last micro-batch timestamps that brought it. In update mode a batch emits
-  the lines it touched; those whose first and last batch are this one are
-  new. Unlike ``dropDuplicates``, the aggregation combines copies map-side,
-  so a set of copies holding a third of a batch does not land in one task.
-  Its ``foreachBatch`` appends the new distinct lines and the new facts, and
-  adds the new lines' measures to the month totals, the per-customer totals
-  and the per-(product, description) counts.
-* **first seen** -- a streaming aggregation keeps, per customer and per
-  product, the attributes of the clean line with the smallest feed position
-  (``min`` over a struct led by the position). In update mode every batch
-  emits the keys it changed, and ``foreachBatch`` upserts them into the
-  dimensions. A file that lands late with earlier positions therefore moves
-  a customer to its true first country.
-* **raw counters** -- a stateless ``foreachBatch`` adds each batch's profile
-  counts and writes a receipt per landed file.
-
-Every write is a warehouse version tagged with the batch id and skipped when
-it already committed, and every query keeps its progress and state under a
-checkpoint folder, so a restarted or re-run batch neither loses nor doubles
-rows. Results do not depend on arrival order: sums are order-free, and
-"first" always means smallest feed position, never first arrival.
+Two streaming queries read the same landing folder of raw-line Parquet files and keep warehouse
+tables current, batch by batch:
+
+* **lines** -- a streaming aggregation over the eight data columns (NaN as NULL) keeps every line ever
+  seen in the state store, with the micro-batches that first and last brought it and its first place in the
+  feed. In update mode a batch emits the lines it touched; those whose first and last batch are this one are
+  new. Unlike ``dropDuplicates``, the aggregation combines copies map-side, so a set of copies holding a
+  third of a batch does not land in one task. The emitted lines are written first, and all star tables, totals
+  and check counters of the batch follow from them, so they always belong together.
+* **raw counters** -- a stateless query adds each batch's profile counts and a receipt per landed file.
+
+A file that lands late with earlier places in the feed emits its lines again, so it moves a customer to its true first
+country. Every table is a :class:`~tillbook.sources.delta_tables.DeltaTable`: a batch writes only the rows
+it brought or changed, however large the table has grown. Batches are known by their id, and every query keeps
+progress and state under a checkpoint folder, so a restarted or repeated batch neither loses nor doubles rows.
+Results do not depend on arrival order: sums are order-free, and "first" always means the smallest feed position.
+
+After each batch the seven quality checks run from counters: violations per line add up over
+batches, and the row of a customer or product counts its facts beside its attributes. So facts whose customer has
+no attributes yet are violations until they arrive, and no old fact is read again.
 """
 
 from __future__ import annotations
@@ -37,91 +31,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions import customer_label, is_cancellation, line_revenue, money, month_label
-from tillbook.operators import cleaning, star
+from tillbook.functions import is_cancellation, line_revenue, money, month_label
+from tillbook.operators import cleaning, layout, quality, star
 from tillbook.operators.profiling import null_counts
-from tillbook.schema import DATA_COLUMNS, POSITION_COLUMNS, RAW_SCHEMA
+from tillbook.plans import jobs
+from tillbook.schema import DATA_COLUMNS, POSITION_COLUMNS, QUALITY_LOG_SCHEMA, RAW_SCHEMA
+from tillbook.sources.delta_tables import DeltaTable, added_up, merged_by
 from tillbook.sources.retail import null_nans
 from tillbook.sources.warehouse import Warehouse
 
-LINES = "stream_lines"
-FACTS = "stream_fact_sales"
-MONTH_TOTALS = "stream_month_totals"
-CUSTOMER_TOTALS = "stream_customer_totals"
-DESCRIPTION_COUNTS = "stream_description_counts"
-DISTINCT_LINES = "stream_distinct_lines"
-DIM_CUSTOMERS = "stream_dim_customers"
-PRODUCT_FIRST = "stream_product_first"
-DIM_PRODUCTS = "stream_dim_products"
-SALES_BY_COUNTRY = "stream_sales_by_country"
-PROFILE_COUNTS = "stream_profile_counts"
-FILE_RECEIPTS = "stream_file_receipts"
-
-_REVENUE = T.DecimalType(38, 8)
-_LINE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name in DATA_COLUMNS])
-_TOTALS = [
-    T.StructField("num_sales", T.LongType()),
-    T.StructField("total_items", T.LongType()),
-    T.StructField("revenue", _REVENUE),
-]
-SCHEMAS = {
-    LINES: _LINE_SCHEMA,
-    FACTS: T.StructType(
-        [
-            T.StructField("invoice_no", T.StringType()),
-            T.StructField("invoice_date", T.TimestampNTZType()),
-            T.StructField("customer_id", T.StringType()),
-            T.StructField("stock_code", T.StringType()),
-            T.StructField("quantity", T.LongType()),
-            T.StructField("unit_price", T.DoubleType()),
-        ]
-    ),
-    MONTH_TOTALS: T.StructType([T.StructField("month", T.StringType()), *_TOTALS]),
-    CUSTOMER_TOTALS: T.StructType([T.StructField("customer_id", T.StringType()), *_TOTALS]),
-    DESCRIPTION_COUNTS: T.StructType(
-        [
-            T.StructField("StockCode", T.StringType()),
-            T.StructField("Description", T.StringType()),
-            T.StructField("lines", T.LongType()),
-        ]
-    ),
-    DISTINCT_LINES: T.StructType([T.StructField("distinct_lines", T.LongType())]),
-    DIM_CUSTOMERS: T.StructType(
-        [
-            T.StructField("customer_id", T.StringType()),
-            T.StructField("country", T.StringType()),
-            T.StructField("src_file", T.StringType()),
-            T.StructField("src_line", T.LongType()),
-        ]
-    ),
-    PRODUCT_FIRST: T.StructType(
-        [
-            T.StructField("stock_code", T.StringType()),
-            T.StructField("description", T.StringType()),
-            T.StructField("unit_price", T.DoubleType()),
-            T.StructField("src_file", T.StringType()),
-            T.StructField("src_line", T.LongType()),
-        ]
-    ),
-    FILE_RECEIPTS: T.StructType(
-        [
-            T.StructField("src_file", T.StringType()),
-            T.StructField("received_at", T.TimestampNTZType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("surplus_copies", T.LongType()),
-            T.StructField("no_customer", T.LongType()),
-            T.StructField("bad_quantity", T.LongType()),
-            T.StructField("bad_price", T.LongType()),
-            T.StructField("cancelled", T.LongType()),
-        ]
-    ),
-}
 _PROFILE_MEASURES = (
     ["rows"]
     + [f"null_{c}" for c in DATA_COLUMNS]
     + ["quantity_non_positive", "price_non_positive", "cancelled_lines"]
 )
-SCHEMAS[PROFILE_COUNTS] = T.StructType([T.StructField(m, T.LongType()) for m in _PROFILE_MEASURES])
+_LINE_COUNTS = ["distinct_lines", "total_rows", "q1", "q2", "q3", "q4"]
+_TOTALS = ["num_sales", "total_items", "revenue"]
+_TOTAL_TYPES = "num_sales bigint, total_items bigint, revenue decimal(38,8)"
+_RECEIPT_COUNTS = ["rows", "surplus_copies", "no_customer", "bad_quantity", "bad_price", "cancelled"]
+_LINES_SCHEMA = T.StructType(
+    [f for f in RAW_SCHEMA.fields if f.name != "received_at"]
+    + [T.StructField("received_at", T.TimestampNTZType()), T.StructField("is_new", T.BooleanType())]
+)
 
 
 def _tag(batch_id: int) -> str:
@@ -147,17 +78,18 @@ def _totals(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_sales"),
         F.sum("quantity").alias("total_items"),
-        F.sum(line_revenue("quantity", "unit_price")).cast(_REVENUE).alias("revenue"),
+        F.sum(line_revenue("quantity", "unit_price")).cast("decimal(38,8)").alias("revenue"),
     )
 
 
 class FeedStreams:
-    """The three streaming queries over one landing folder, and their tables.
+    """The streaming queries over one landing folder, and their tables.
 
     ``warehouse`` receives the tables; ``checkpoint_root`` holds each
     query's offsets, commits and state. Start, let it run (or call
     :meth:`process_available`), stop, and start again with the same folders
-    to resume where it stopped.
+    to resume where it stopped. An earlier quality history that
+    :func:`tillbook.plans.jobs.seed_history` put into the warehouse stays as it is.
     """
 
     def __init__(
@@ -175,81 +107,92 @@ class FeedStreams:
         self.max_files = max_files_per_trigger
         self.queries: list[StreamingQuery] = []
 
-    # -- table maintenance ------------------------------------------------
-    def _before(self, table: str, tag: str) -> DataFrame:
-        earlier = self.wh.latest_before(table, tag)
-        if earlier is None:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(earlier)
+        def table(name: str, columns: str | T.StructType, keys: list[str] | None = None, *aggregates: Column) -> DeltaTable:
+            schema = columns if isinstance(columns, T.StructType) else T.StructType.fromDDL(columns)
+            return DeltaTable(warehouse, f"stream_{name}", schema, None if keys is None else merged_by(keys, *aggregates))
+
+        def counters(names: list[str]) -> str:
+            return ", ".join(f"{c} bigint" for c in names)
+
+        place = "src_file: string, src_line: bigint"
+        # The attributes of a key at its first place in the feed; null as long as only facts are known.
+        first = F.min("first").alias("first")
+        self._lines = table("lines", _LINES_SCHEMA)
+        self._facts = table("fact_sales", layout.FACT_SCHEMA)
+        self._months = table("month_totals", f"month string, {_TOTAL_TYPES}", ["month"], *added_up(*_TOTALS))
+        self._customers = table(
+            "customers", f"customer_id string, first struct<{place}, country: string>, {_TOTAL_TYPES}", ["customer_id"], first, *added_up(*_TOTALS)
+        )
+        self._products = table(
+            "products",
+            f"stock_code string, first struct<{place}, description: string, unit_price: double>, num_sales bigint",
+            ["stock_code"],
+            first,
+            *added_up("num_sales"),
+        )
+        self._descriptions = table(
+            "description_counts", "StockCode string, Description string, lines bigint", ["StockCode", "Description"], *added_up("lines")
+        )
+        self._line_counts = table("line_counts", counters(_LINE_COUNTS), [], *added_up(*_LINE_COUNTS))
+        self._profile = table("profile_counts", counters(_PROFILE_MEASURES), [], *added_up(*_PROFILE_MEASURES))
+        self._receipts = table(
+            "file_receipts",
+            f"src_file string, received_at timestamp_ntz, {counters(_RECEIPT_COUNTS)}",
+            ["src_file"],
+            F.max("received_at").alias("received_at"),
+            *added_up(*_RECEIPT_COUNTS),
+        )
 
-    def _add(self, table: str, delta: DataFrame, keys: list[str], tag: str) -> None:
-        """New version = previous version plus ``delta``, summed per key."""
-        if self.wh.version_path(table, tag):
-            return
-        measures = [f.name for f in SCHEMAS[table].fields if f.name not in keys]
-        merged = self._before(table, tag).unionByName(delta).groupBy(*keys).agg(
-            *[F.sum(m).cast(SCHEMAS[table][m].dataType).alias(m) for m in measures]
+    # -- per-batch handlers ------------------------------------------------
+    def _on_lines(self, batch: DataFrame, batch_id: int) -> None:
+        tag = _tag(batch_id)
+        is_new = F.col("_first_batch") == F.col("_last.batch")
+        self._lines.add(batch.select(*DATA_COLUMNS, "_first_place.*", "_last.received_at", is_new.alias("is_new")), tag)
+        touched = self._lines.batch(tag)
+        kept = cleaning.normalize_customer_id(cleaning.parse_invoice_date(_clean_filter(touched)))
+        clean = kept.where("is_new")
+        facts = star.fact_sales(clean)
+        counts = touched.agg(F.count_if("is_new").alias("distinct_lines"))
+        named = clean.where(F.col("Description").isNotNull()).groupBy("StockCode", "Description")
+        no_totals = {"num_sales": F.lit(0), "total_items": F.lit(0), "revenue": F.lit(0).cast("decimal(38,8)")}
+        customers = kept.select(
+            F.col("CustomerID").alias("customer_id"), F.struct(*POSITION_COLUMNS, F.col("Country").alias("country")).alias("first")
+        ).withColumns(no_totals)
+        attributes = F.struct(*POSITION_COLUMNS, F.col("Description").alias("description"), F.col("UnitPrice").alias("unit_price"))
+        products = kept.select(F.col("StockCode").alias("stock_code"), attributes.alias("first"), F.col("is_new").cast("bigint").alias("num_sales"))
+        jobs.in_parallel(
+            lambda: self._facts.add(facts, tag),
+            lambda: self._months.add(_totals(facts, month_label("invoice_date").alias("month")), tag),
+            lambda: self._customers.add(self._customers.merge(customers.unionByName(_totals(facts, "customer_id"), allowMissingColumns=True)), tag),
+            lambda: self._products.add(self._products.merge(products), tag),
+            lambda: self._descriptions.add(named.agg(F.count(F.lit(1)).alias("lines")), tag),
+            lambda: self._line_counts.add(
+                self._line_counts.merge(counts.unionByName(facts.agg(*quality.line_violations()), allowMissingColumns=True)), tag
+            ),
         )
-        self.wh.write(merged, table, tag)
+        self._log_checks(touched, tag)
 
-    def _upsert(self, table: str, rows: DataFrame, key: str, tag: str) -> None:
-        """New version = previous rows of other keys plus ``rows``."""
-        if self.wh.version_path(table, tag):
+    def _log_checks(self, touched: DataFrame, tag: str) -> None:
+        """Append the report on the tables as they are after this batch, stamped with its latest landing time."""
+        landed_at = touched.agg(F.max("received_at")).first()[0]
+        if landed_at is None or self.wh.version_path(jobs.QUALITY_LOG, tag):
             return
-        kept = self._before(table, tag).join(rows.select(key), key, "left_anti")
-        self.wh.write(kept.unionByName(rows), table, tag)
-
-    def _append(self, table: str, rows: DataFrame, tag: str) -> None:
-        self.wh.write(rows, table, tag)
 
-    # -- per-batch handlers ------------------------------------------------
-    def _on_new_lines(self, batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        new = F.col("_first_batch") == F.col("_last_batch")
-        lines = batch.where(new).select(*DATA_COLUMNS).persist()
-        try:
-            self._append(LINES, lines, tag)
-            clean = _clean_filter(lines)
-            clean = cleaning.normalize_customer_id(cleaning.parse_invoice_date(clean))
-            facts = star.fact_sales(clean)
-            self._append(FACTS, facts, tag)
-            self._add(MONTH_TOTALS, _totals(facts, month_label("invoice_date").alias("month")), ["month"], tag)
-            self._add(CUSTOMER_TOTALS, _totals(facts, "customer_id"), ["customer_id"], tag)
-            counts = (
-                clean.where(F.col("Description").isNotNull())
-                .groupBy("StockCode", "Description")
-                .agg(F.count(F.lit(1)).alias("lines"))
+        def orphans(table: DeltaTable, key: str, name: str) -> DataFrame:
+            known = F.col("first").isNotNull()
+            measures = table.current(tag).agg(
+                F.coalesce(F.sum(F.when(~known, F.col("num_sales"))), F.lit(0)).alias("orphans"),
+                F.coalesce(F.sum(F.when(~known & F.col(key).isNotNull(), F.col("num_sales"))), F.lit(0)).alias("orphans_keyed"),
+                F.count_if(known).alias("dim_rows"),
+                F.count_if(known & F.col(key).isNull()).alias("dim_nulls"),
             )
-            self._add(DESCRIPTION_COUNTS, counts, ["StockCode", "Description"], tag)
-            self._add(DISTINCT_LINES, lines.agg(F.count(F.lit(1)).alias("distinct_lines")), [], tag)
-        finally:
-            lines.unpersist()
+            # A key has one row, so only a null key can make a dimension row surplus.
+            return measures.select(quality.not_in_violations().alias(name), F.col("dim_nulls").alias("q7"))
 
-    def _on_first_seen(self, batch: DataFrame, batch_id: int) -> None:
-        tag = _tag(batch_id)
-        changed = batch.persist()
-        try:
-            customers = changed.where(F.col("kind") == "customer").select(
-                F.col("key").alias("customer_id"),
-                F.col("first.attr").alias("country"),
-                F.col("first.src_file").alias("src_file"),
-                F.col("first.src_line").alias("src_line"),
-            )
-            products = changed.where(F.col("kind") == "product").select(
-                F.col("key").alias("stock_code"),
-                F.col("first.attr").alias("description"),
-                F.col("first.price").alias("unit_price"),
-                F.col("first.src_file").alias("src_file"),
-                F.col("first.src_line").alias("src_line"),
-            )
-            self._upsert(DIM_CUSTOMERS, customers, "customer_id", tag)
-            self._upsert(PRODUCT_FIRST, products, "stock_code", tag)
-            if not self.wh.version_path(DIM_PRODUCTS, tag):
-                self.wh.write(self.dim_products(), DIM_PRODUCTS, tag)
-            if not self.wh.version_path(SALES_BY_COUNTRY, tag):
-                self.wh.write(self.sales_by_country(), SALES_BY_COUNTRY, tag)
-        finally:
-            changed.unpersist()
+        counts = quality.combined_counts(
+            self._line_counts.current(tag), orphans(self._customers, "customer_id", "q5"), orphans(self._products, "stock_code", "q6").drop("q7")
+        )
+        self.wh.write(quality.stamp_report(quality.report_rows(counts), landed_at), jobs.QUALITY_LOG, tag)
 
     def _on_raw(self, batch: DataFrame, batch_id: int) -> None:
         tag = _tag(batch_id)
@@ -262,7 +205,6 @@ class FeedStreams:
                 F.count_if(F.col("UnitPrice") <= 0).alias("price_non_positive"),
                 F.count_if(is_cancellation("InvoiceNo")).alias("cancelled_lines"),
             )
-            self._add(PROFILE_COUNTS, counts, [], tag)
             per_line = raw.groupBy("src_file", *DATA_COLUMNS).agg(
                 F.count(F.lit(1)).alias("_k"), F.max("received_at").alias("_at")
             )
@@ -279,43 +221,24 @@ class FeedStreams:
                 weighted(F.col("UnitPrice").isNull() | (F.col("UnitPrice") <= 0)).alias("bad_price"),
                 weighted(is_cancellation("InvoiceNo")).alias("cancelled"),
             )
-            if not self.wh.version_path(FILE_RECEIPTS, tag):
-                merged = self._before(FILE_RECEIPTS, tag).unionByName(receipts).groupBy("src_file").agg(
-                    F.max("received_at").alias("received_at"),
-                    *[F.sum(c).cast("bigint").alias(c) for c in
-                      ("rows", "surplus_copies", "no_customer", "bad_quantity", "bad_price", "cancelled")],
-                )
-                self.wh.write(merged, FILE_RECEIPTS, tag)
+            jobs.in_parallel(lambda: self._profile.add(counts, tag), lambda: self._receipts.add(receipts, tag))
         finally:
             raw.unpersist()
 
     # -- queries -------------------------------------------------------------
     def _line_state(self, raw: DataFrame) -> DataFrame:
-        """Per distinct line: the first and last micro-batch timestamps that brought it.
+        """Per distinct line: its first place in the feed, its first micro-batch, and its last one with the landing time.
 
         ``current_timestamp()`` is the batch's timestamp in a streaming query,
         restored from the offset log when a batch is re-run, so "new in this
         batch" is decided the same way on every attempt.
         """
-        stamped = raw.withColumn("_batch_ts", F.current_timestamp())
+        stamped = raw.withColumn("_batch", F.current_timestamp())
         return stamped.groupBy(*DATA_COLUMNS).agg(
-            F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch")
-        )
-
-    def _first_seen_rows(self, raw: DataFrame) -> DataFrame:
-        clean = _clean_filter(raw)
-        position = [F.col(c) for c in POSITION_COLUMNS]
-        customers = clean.select(
-            F.lit("customer").alias("kind"),
-            customer_label("CustomerID").alias("key"),
-            F.struct(*position, F.col("Country").alias("attr"), F.lit(None).cast("double").alias("price")).alias("v"),
+            F.min("_batch").alias("_first_batch"),
+            F.max(F.struct(F.col("_batch").alias("batch"), "received_at")).alias("_last"),
+            F.min(F.struct(*POSITION_COLUMNS)).alias("_first_place"),
         )
-        products = clean.select(
-            F.lit("product").alias("kind"),
-            F.col("StockCode").alias("key"),
-            F.struct(*position, F.col("Description").alias("attr"), F.col("UnitPrice").alias("price")).alias("v"),
-        )
-        return customers.unionByName(products).groupBy("kind", "key").agg(F.min("v").alias("first"))
 
     def _start(self, name: str, df: DataFrame, mode: str, handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
         return (
@@ -326,14 +249,12 @@ class FeedStreams:
             .start()
         )
 
-    def start(self) -> FeedStreams:
+    def start(self, raw_counters: bool = True) -> FeedStreams:
+        """Start loading; without ``raw_counters`` no profile and file receipts are kept."""
         raw = read_landing(self.spark, self.landing, self.max_files)
-        normal = null_nans(raw)
-        self.queries = [
-            self._start("lines", self._line_state(normal), "update", self._on_new_lines),
-            self._start("first_seen", self._first_seen_rows(normal), "update", self._on_first_seen),
-            self._start("raw_counters", raw, "append", self._on_raw),
-        ]
+        self.queries = [self._start("lines", self._line_state(null_nans(raw)), "update", self._on_lines)]
+        if raw_counters:
+            self.queries.append(self._start("raw_counters", raw, "append", self._on_raw))
         return self
 
     def process_available(self) -> None:
@@ -347,50 +268,50 @@ class FeedStreams:
         self.queries = []
 
     # -- current results -------------------------------------------------------
-    def _latest(self, table: str) -> DataFrame:
-        return self.wh.read(table, schema=SCHEMAS[table])
-
     def dedup_lines(self) -> DataFrame:
         """Every distinct line seen so far (NaN read as NULL)."""
-        return self.wh.read_all(LINES, SCHEMAS[LINES])
+        return self._lines.current().where("is_new").select(*DATA_COLUMNS)
 
     def fact_sales(self) -> DataFrame:
-        return self.wh.read_all(FACTS, SCHEMAS[FACTS])
+        return self._facts.current()
 
     def dim_customers(self) -> DataFrame:
-        return self._latest(DIM_CUSTOMERS).select("customer_id", "country")
+        return self._customers.current().where("first is not null").select("customer_id", "first.country")
 
     def dim_products(self) -> DataFrame:
         """First-seen price and description, a missing description filled from the counts."""
-        counts = self._latest(DESCRIPTION_COUNTS)
-        winners = counts.groupBy("StockCode").agg(
+        winners = self._descriptions.current().groupBy("StockCode").agg(
             F.min(F.struct((-F.col("lines")).alias("_neg"), F.col("Description").alias("_v"))).alias("_w")
         ).select(F.col("StockCode").alias("stock_code"), F.col("_w._v").alias("_fill"))
-        first = self._latest(PRODUCT_FIRST)
-        return first.join(winners, "stock_code", "left").select(
-            "stock_code",
-            F.coalesce(F.col("description"), F.when(F.col("stock_code").isNotNull(), F.col("_fill"))).alias("description"),
-            "unit_price",
+        return self._products.current().where("first is not null").join(winners, "stock_code", "left").select(
+            "stock_code", F.coalesce("first.description", "_fill").alias("description"), "first.unit_price"
         )
 
     def sales_by_month(self) -> DataFrame:
-        return self._latest(MONTH_TOTALS).select(
+        return self._months.current().select(
             "month", "num_sales", "total_items", money(F.col("revenue")).alias("total_revenue")
         )
 
     def sales_by_country(self) -> DataFrame:
         """Per-customer totals under each customer's first-seen country."""
-        joined = self._latest(CUSTOMER_TOTALS).join(self.dim_customers(), "customer_id")
-        return joined.groupBy("country").agg(
+        known = self._customers.current().where("first is not null")
+        return known.groupBy(F.col("first.country").alias("country")).agg(
             F.sum("num_sales").cast("bigint").alias("num_sales"),
             F.sum("total_items").cast("bigint").alias("total_items"),
             money(F.sum("revenue")).alias("total_revenue"),
         )
 
+    def quality_checks(self) -> DataFrame:
+        """The check rows that these streams logged, seven per batch; earlier history is left out."""
+        batches = [path for tag, path in self.wh.committed(jobs.QUALITY_LOG) if tag.isdigit()]
+        if not batches:
+            return self.spark.createDataFrame([], QUALITY_LOG_SCHEMA)
+        return self.spark.read.schema(QUALITY_LOG_SCHEMA).parquet(*batches)
+
     def raw_profile(self) -> DataFrame:
         """The raw-feed profile over every landed row, as (measure, value)."""
-        counts = self._latest(PROFILE_COUNTS)
-        distinct = self._latest(DISTINCT_LINES)
+        counts = self._profile.current()
+        distinct = self._line_counts.current()
         union = counts.select(*_PROFILE_MEASURES, F.lit(None).cast("bigint").alias("distinct_lines")).unionByName(
             distinct.select(*[F.lit(None).cast("bigint").alias(m) for m in _PROFILE_MEASURES], "distinct_lines")
         )
@@ -416,4 +337,4 @@ class FeedStreams:
         ).select("_m.*")
 
     def file_receipts(self) -> DataFrame:
-        return self._latest(FILE_RECEIPTS)
+        return self._receipts.current()
