@@ -1,5 +1,6 @@
 """Quality and toxicity: held-out accuracy on invented labelled texts, and odd tables."""
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import no_documents, odd_documents, sentence
@@ -74,3 +75,11 @@ def test_context_tells_mention_from_use():
     used, _ = model.hits("you are an idiot and everyone knows it", automaton, {})
     assert [m for *_, m in said] == [True]
     assert [m for *_, m in used] == [False]
+
+
+def test_crowding_counts_every_hit():
+    places = np.sort(np.random.default_rng(4).choice(20_000, 900, replace=False))
+    close = np.concatenate([places, np.arange(30_000, 30_015)])  # the dense passage comes last
+    for some in (places, close, places[:1]):
+        assert toxicity.crowding(some) == max(sum(abs(i - j) <= 12 for j in some) for i in some)
+    assert toxicity.crowding(places[:0]) == 0

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from tillbook.llm.html_text import align, boilerplate, extract_main_text, main_container, main_text, page_wrapper
 
 # Made-up pages for the test.
@@ -79,3 +83,51 @@ def test_a_very_long_page_changes_no_other_page(spark):
     for htmls in (pages, [*pages, long_page], [long_page, *pages]):
         texts = [text for text in texts_of_host(spark, htmls) if not text.startswith("Part")]
         assert texts == [f"Own text {n}" for n in range(12)]
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<div class="content has-sidebar"><article><h1>A</h1><p>b</p></article><div class=sidebar>no</div></div>', "A\nb"),
+        ('<div class="sidebar-right"><p>frame</p><article><p>b</p></article></div>', "frame\nb"),
+        ('<article><header class="entry-header"><h1>Title</h1></header><p>b</p></article>', "Title\nb"),
+        ('<article><header class=header><h1>Title</h1></header><p>b</p></article><div class=site-footer>no</div>', "Title\nb"),
+        ('<h2 id="search-algorithms">Search</h2><h2 id=comments>On comments</h2><p>b</p>', "Search\nOn comments\nb"),
+        ('<p title="a > b">Body</p><p title=\'"class=ad" >\'>too</p>', "Body\ntoo"),
+        ('<p title="never closed>Body</p>', "Body"),
+        ("<form id=aspnet><nav>no</nav><main><p>b</p></main></form><form><p>no</p></form>", "b"),
+        ("<main><p>b</p></main><section class=comments><article class=comment><p>no</p></article></section>", "b"),
+        ('<div class="ad">no</div><div id="cookie-notice">no</div><div class="main-nav">no</div><div class="adapter">yes</div>', "yes"),
+    ],
+)
+def test_what_is_set_aside(html, text):
+    """Made-up pages, each with names that come close to those of other parts of a page."""
+    assert main_text(html, "", frozenset()) == text
+
+
+def test_short_articles_lose_the_notice_too(spark):
+    # Made-up pages: a long notice beside articles of five words and of fifty.
+    notice = f"<div class=legal>{'terms apply here ' * 60}</div>"
+    words = [5 if n % 3 == 0 else 50 for n in range(24)]
+    pages = [f"{notice}<div class=body>{f'word{n} ' * count}</div>" for n, count in enumerate(words)]
+    assert texts_of_host(spark, pages) == [" ".join([f"word{n}"] * count) for n, count in enumerate(words)]
+
+
+def test_groups_that_repeat_are_one_group():
+    def slots(sections):
+        return [(s.path, s.repeated) for s in page_wrapper("<h1>T</h1>" + "<h2>a</h2><p>b</p><p>c</p>" * sections + "<div>end</div>")]
+
+    assert slots(1) == [("h1", False), ("h2", False), ("p", True), ("div", False)]
+    assert slots(2) == slots(40) == [("h1", False), ("h2", True), ("p", True), ("div", False)]
+
+
+def test_long_pages_take_time_in_proportion():
+    def seconds(blocks):
+        # Made-up pages without any order in their elements.
+        pages = ["".join(f"<div class=c{n * n * k % 997}><p>text {n}</p></div>" for n in range(blocks)) for k in (3, 5)]
+        start = time.process_time()
+        align(page_wrapper(pages[0]), page_wrapper(pages[1]))
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(32_000) < 16 * max(seconds(4000), 0.05)

@@ -1,7 +1,8 @@
+import hashlib
 import os
 
 import corpus_pipeline
-from tests.llm.rows import odd_documents
+from tests.llm.rows import odd_documents, sentence
 from tillbook.llm import tables
 
 
@@ -17,6 +18,18 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
             assert docs.columns == columns
     assert counts[0] > counts[1] > counts[2] >= counts[3] > 0
     assert counts[4] == counts[5]
+    for r in docs.collect():
+        assert len(r.ids) == 4 * r.n_tokens and hashlib.sha256(r.ids).hexdigest() == r.ids_sha256
+
+
+def test_repeated_rows_do_not_multiply(spark, data_root):
+    rows = [(i % 50, sentence(i % 50, 40), "en", "a", 1) for i in range(100)] + [(None, sentence(60, 40), "en", "b", 1)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    times = corpus_pipeline.mix_sources(spark, docs, data_root).groupBy("doc_id").count().collect()
+    assert all(r["count"] % 2 == 0 and r["count"] <= 6 for r in times)
+    # Source a weighs 1 of 3 and has 4,000 of 4,080 words; b stops at three times its 80.
+    assert {r["count"] for r in times if r.doc_id is None} == {6}
+    assert 90 <= sum(r["count"] for r in times if r.doc_id is not None) <= 100
 
 
 def test_stages_take_empty_tables(spark, data_root):

@@ -85,3 +85,16 @@ def test_placeholders_excuse_only_their_own_part():
     for text in (f"/example/{key}", f"example_key={key}", f"{key}/id-12345678", f"/a/xxxx/{key}/placeholder"):
         assert any(key in text[a:b] for a, kind, b in find_secrets(text) if kind == 3), text
     assert find_secrets(f"example{key} /some/example/folder/2024 Zq8Xexample2Lm9Tr4Wy7Bn3") == []
+
+
+def test_random_strings_keep_clear_of_known_forms():
+    # Keys made up for the test, each alone and right behind a known form that covers part of it.
+    draw = np.random.default_rng(6)
+    letters = np.array(list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"))
+    keys = ["".join(draw.choice(letters, 30)) for _ in range(400)]
+    text = " ".join(f"token={key}" if i % 2 else f"{'0123456789abcdef' * 2} {key}" for i, key in enumerate(keys))
+    found = find_secrets(text)
+    known = [s for s in found if s[1] < 3]
+    random = [s for s in found if s[1] == 3]
+    assert known == known_forms(text) and len(random) > 150
+    assert all(b <= start or end <= a for start, _, end in random for a, _, b in known)

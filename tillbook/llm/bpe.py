@@ -220,9 +220,10 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def round_trip(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Encode and decode every text: ``doc_id``, ``n_tokens`` and digests of the ids and of the decoded text.
 
+    With ``keep_ids`` the column ``ids`` holds the ids as packed little-endian 32-bit integers.
     Null texts count as empty. Every row gives one row; other columns are ignored.
     """
 
@@ -235,11 +236,14 @@ def round_trip(docs: DataFrame, definition: str, id_col: str = "doc_id", text_co
                 pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string()),
                 pa.array([hashlib.sha256(own.decode(ids).encode()).hexdigest() for ids in packed], pa.string()),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            kept = [batch.column("ids")] if keep_ids else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *kept], names=names)
 
     encoded = encode_texts(docs, definition, id_col, text_col)
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * keep_ids
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
+    return encoded.mapInArrow(run, schema)
 
 
 def documents_bpe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ wrapper, a regular expression without unions: slots that all pages share, option
 has one more or one fewer, and repeated slots such as the paragraphs of an article. A wrapper also tells
 which slots hold the same words on every page and where the prose is.
 
-Pages with equal slots count once. Each task aligns the pages it gets; wrappers of a host then align
+Pages that are equal but for short slots count once. Each task aligns the pages it gets; wrappers of a host then align
 with each other in two steps, so a host with a third of all pages is no burden. The text of a page is
 what its host's wrapper marks as content.
 """
@@ -22,6 +22,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from itertools import groupby
 
@@ -38,8 +39,10 @@ MOST_TEXTS = 1000
 # Boilerplate has the same words on so many different pages of a host, and on this share of them.
 PAGES_FOR_BOILERPLATE = 5
 BOILERPLATE_SHARE = 0.5
-# A page with a smaller share of words of its own is one of many near copies of a text.
+# Pages that differ only in slots with a smaller share of their words are copies, and count once.
 OWN_SHARE = 0.05
+# Groups of up to so many slots are recognised when they repeat.
+LONGEST_GROUP = 4
 
 # Elements inside a line of text; all others begin and end blocks.
 INLINE = frozenset(
@@ -49,41 +52,64 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text is no main text.
 SET_ASIDE = frozenset("head title nav footer aside form button select option menu dialog object canvas audio video".split())
-# Words in the class, id or role of an element whose text is no main text.
+# Names of classes, ids and roles of elements whose text is no main text. Longer names count too if all their other
+# words only say where the element stands: "site-footer" does, "has-sidebar" and "entry-header" do not.
 SET_ASIDE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice notification pagination "
     "popup promo related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar warning widget".split()
 )
+PLACES = frozenset("area bar block bottom box buttons container global inner left links list main outer posts primary right secondary section site top wrap wrapper".split())
+# What readers write is no main text even where it is marked up as articles.
+BY_READERS = frozenset("comment comments disqus related replies reply respond".split())
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)|(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))|([^<]+|<)",
+    r"""<!--.*?(?:-->|\Z)|<(?:(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"""
+    r"""|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _IN_ARTICLE = re.compile(r"(^|/)article\b")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# How an element's text is set aside: unless an article lies in the element, or in any case.
+UNLESS_ARTICLE, ALWAYS = 1, 2
 
 
-def _label(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+@lru_cache(maxsize=10_000)
+def _aside_by_name(name: str) -> int:
+    parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+    if parts.isdisjoint(SET_ASIDE_NAMES) or not parts <= SET_ASIDE_NAMES | PLACES:
+        return 0
+    return UNLESS_ARTICLE if parts.isdisjoint(BY_READERS) else ALWAYS
+
+
+def _label(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     """The element's name in slots, and whether its text is set aside."""
-    aside = tag in SET_ASIDE or (tag == "header" and not in_article)
+    aside = 0
+    if tag in SET_ASIDE or (tag == "header" and not in_article):
+        aside = UNLESS_ARTICLE if tag in ("form", "header") else ALWAYS
     label = tag
-    for name, *values in _NAMES.findall(attributes) if attributes else ():
-        value = "".join(values)
-        if name.lower() == "hidden":
-            aside = True
-        elif value:
-            label += "." + value.split()[0] if name.lower() != "role" and value.split() else ""
-            parts = {part.lower() for part in _NAME_PARTS.findall(value)}
-            aside |= tag not in ("html", "body", "article", "main") and not parts.isdisjoint(SET_ASIDE_NAMES)
+    for name, *values in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
+        name, value = name.lower(), "".join(values)
+        if name == "hidden":
+            aside = ALWAYS
+        elif name in ("class", "id", "role") and value.split():
+            if name != "role":
+                label += "." + value.split()[0]
+            if tag in _HEADINGS or tag in ("html", "body") or (tag == "header" and in_article):
+                continue
+            found = max(map(_aside_by_name, value.split()))
+            aside = max(aside, found if tag not in ("article", "main") or found == ALWAYS else 0)
     return label, aside
 
 
 def text_slots(html: str) -> list[tuple[str, str, int]]:
     """(slot, text, words in links) of every block of text that is not set aside, in page order."""
-    open_elements: list[tuple[str, str, bool]] = []
-    slots: list[tuple[str, str, int]] = []
+    # Open elements with name, label and the elements around them that set text aside, as places in ``asides``.
+    open_elements: list[tuple[str, str, tuple[int, ...]]] = []
+    asides: list[int] = []
+    slots: list[tuple[str, str, int, tuple[int, ...]]] = []
     pieces: list[str] = []
     linked, link_depth = 0, 0
 
@@ -91,8 +117,9 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
-            if text and not (open_elements and open_elements[-1][2]):
-                slots.append(("/".join(e[1] for e in open_elements), text, linked))
+            around = open_elements[-1][2] if open_elements else ()
+            if text and not any(asides[i] == ALWAYS for i in around):
+                slots.append(("/".join(e[1] for e in open_elements), text, linked, around))
             pieces.clear()
         linked = 0
 
@@ -122,9 +149,16 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
                 if repeats or (open_elements and open_elements[-1][0] == "p"):
                     open_elements.pop()  # the end tag may be left out
                 label, aside = _label(tag, attributes, any(e[0] in ("article", "main") for e in open_elements))
-                open_elements.append((tag, label, aside or bool(open_elements and open_elements[-1][2])))
+                around = open_elements[-1][2] if open_elements else ()
+                if aside:
+                    around = (*around, len(asides))
+                    asides.append(aside)
+                elif tag in ("article", "main"):
+                    for i in around:  # what holds an article is part of the page's frame, whatever its name
+                        asides[i] = 0 if asides[i] == UNLESS_ARTICLE else asides[i]
+                open_elements.append((tag, label, around))
     close_block()
-    return slots
+    return [(path, text, linked) for path, text, linked, around in slots if not any(asides[i] for i in around)]
 
 
 @dataclass
@@ -141,7 +175,7 @@ class Slot:
 
 
 def page_wrapper(html: str) -> list[Slot]:
-    """The wrapper of a single page: runs of one slot are a repeated slot."""
+    """The wrapper of a single page: slots and groups of slots that follow one another again are repeated ones."""
     return _wrapper_of(text_slots(html))
 
 
@@ -157,7 +191,34 @@ def _wrapper_of(slots: list[tuple[str, str, int]]) -> list[Slot]:
             texts = {str(mark): int((path, mark) not in seen)}
             seen.add((path, mark))
         wrapper.append(Slot(path, False, len(blocks) > 1, words, sum(linked for _, _, linked in blocks), 1, texts))
-    return wrapper
+        _fold_group(wrapper)
+    return _shortened(wrapper)
+
+
+def _again(first: Slot, other: Slot) -> Slot:
+    """One repeated slot for two of the same pages."""
+    return Slot(
+        first.path, first.optional and other.optional, True, first.words + other.words, first.linked + other.linked,
+        max(first.pages, other.pages), _all_texts(first.texts, other.texts),
+    )
+
+
+def _fold_group(wrapper: list[Slot]) -> None:
+    """If the last slots repeat the ones before, such as heading and paragraph, keep one repeated group."""
+    for size in range(2, LONGEST_GROUP + 1):
+        if len(wrapper) >= 2 * size and all(wrapper[-k].path == wrapper[-k - size].path for k in range(1, size + 1)):
+            wrapper[-2 * size :] = [_again(a, b) for a, b in zip(wrapper[-2 * size : -size], wrapper[-size:])]
+            return
+
+
+def _shortened(wrapper: list[Slot]) -> list[Slot]:
+    """Endlessly varied pages: what repeats anywhere becomes one repeated slot, so that aligning stays cheap."""
+    if len(wrapper) <= LONGEST_WRAPPER:
+        return wrapper
+    once: dict[str, Slot] = {}
+    for slot in wrapper:
+        once[slot.path] = _again(once[slot.path], slot) if slot.path in once else slot
+    return list(once.values())
 
 
 def _all_texts(a: dict[str, int] | None, b: dict[str, int] | None) -> dict[str, int] | None:
@@ -187,13 +248,7 @@ def align(left: list[Slot], right: list[Slot]) -> list[Slot]:
             out += [both(x, y) for x, y in zip(left[a:b], right[c:d])]
         else:
             out += [Slot(s.path, True, s.repeated, s.words, s.linked, s.pages, s.texts) for s in [*left[a:b], *right[c:d]]]
-    if len(out) > LONGEST_WRAPPER:  # endlessly varied pages: what repeats anywhere becomes one repeated slot
-        once: dict[str, Slot] = {}
-        for slot in out:
-            once[slot.path] = both(once[slot.path], slot) if slot.path in once else slot
-            once[slot.path].repeated |= once[slot.path] is not slot
-        out = list(once.values())
-    return out
+    return _shortened(out)
 
 
 def main_container(wrapper: list[Slot], dropped: Collection[str] = ()) -> str:
@@ -224,20 +279,18 @@ def boilerplate(wrapper: list[Slot], pages: int = 0) -> list[str]:
 
 
 def main_text(html: str, container: str, dropped: frozenset[str]) -> str:
-    """Blocks in the container, one per line. A page without that container gives all its blocks.
-
-    A page that has next to no words outside the dropped slots keeps them.
-    """
-    every = text_slots(html)
-    slots = [slot for slot in every if slot[0] not in dropped]
-    if len(slots) < len(every) and _words(slots) < OWN_SHARE * _words(every):
-        slots = every
+    """Blocks in the container, one per line, without the dropped slots. A page without that container gives all its blocks."""
+    slots = [slot for slot in text_slots(html) if slot[0] not in dropped]
     inside = [text for path, text, _ in slots if path == container or path.startswith(container + "/") or not container]
     return "\n".join(inside or [text for _, text, _ in slots])
 
 
-def _words(slots: list[tuple[str, str, int]]) -> int:
-    return sum(len(text.split()) for _, text, _ in slots)
+def page_digest(slots: list[tuple[str, str, int]]) -> bytes:
+    """Equal for pages whose longer slots are equal; counters and dates beside a text make no other page."""
+    words = [len(text.split()) for _, text, _ in slots]
+    least = OWN_SHARE * sum(words)
+    longer = "\n".join(f"{path}\n{text}" for (path, text, _), n in zip(slots, words) if n >= least)
+    return hashlib.blake2b(longer.encode(), digest_size=16).digest()
 
 
 def _pack(pages: int, wrapper: list[Slot]) -> str:
@@ -255,8 +308,7 @@ def _page_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), tables.texts_of(batch, "html")):
             if slots := text_slots(html):
-                words = "\n".join(f"{path}\n{text}" for path, text, _ in slots)
-                rows.append((host, hashlib.blake2b(words.encode(), digest_size=16).digest(), _pack(1, _wrapper_of(slots))))
+                rows.append((host, page_digest(slots), _pack(1, _wrapper_of(slots))))
         hosts, digests, wrappers = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.binary()), pa.array(wrappers, pa.string())], names=["host", "digest", "wrapper"])
 
@@ -290,7 +342,8 @@ def _rules(table: pa.Table) -> pa.Table:
 
 def host_rules(pages: DataFrame) -> DataFrame:
     """``host`` and ``rules`` (JSON: the container and the slots to drop) from all pages; ``pages`` has ``host`` and ``html``."""
-    different = pages.mapInArrow(_page_wrappers, "host string, digest binary, wrapper string").distinct()
+    wrappers = pages.mapInArrow(_page_wrappers, "host string, digest binary, wrapper string")
+    different = wrappers.groupBy("host", "digest").agg(F.min("wrapper").alias("wrapper"))
     partial = different.select("host", "wrapper").mapInArrow(_align_pages, "host string, wrapper string")
     bucket = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_BUCKETS))
     return (
@@ -316,7 +369,9 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every page.
 
-    Pages without a URL or host form a host of their own. Null or empty pages, and pages without main
+    Blocks outside articles with the same words on most pages of a host are left out. That needs five different
+    pages, so on smaller hosts only the names of elements tell what is no main text. The same holds for a host on which all
+    texts are far shorter than such a block. Pages without a URL or host form a host of their own. Null or empty pages, and pages without main
     text, give an empty text. Every row gives one row; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -89,13 +90,22 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    # The known spans as stretches that don't touch, so that one search finds whether a place is free.
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, _, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for m in _CANDIDATE.finditer(text):
         for offset, text_left in without_placeholders(m[0]):
             found = random_span(text_left)
             if found:
                 start, end = m.start() + offset + found[0], m.start() + offset + found[1]
-                if all(b <= start or end <= a for a, _, b in known):
+                after = bisect_right(ends, start)
+                if after == len(ends) or end <= starts[after]:
                     spans.append((start, 3, end))
     return sorted(spans)
 

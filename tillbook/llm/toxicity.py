@@ -130,6 +130,14 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> list[str]:
     return sorted(terms)
 
 
+def crowding(places: np.ndarray) -> int:
+    """The most places within two context windows of one of them; ``places`` are in order."""
+    if not len(places):
+        return 0
+    near = 2 * CONTEXT_WORDS
+    return int((np.searchsorted(places, places + near, "right") - np.searchsorted(places, places - near)).max())
+
+
 @dataclass
 class ToxicityModel:
     """The lexicon and the calibration."""
@@ -163,7 +171,7 @@ class ToxicityModel:
         found, words = self.hits(text, automaton, known)
         used = [(i, edits) for i, edits, mention in found if not mention]
         exact = sum(edits == 0 for _, edits in used)
-        crowd = max((sum(abs(i - j) <= 2 * CONTEXT_WORDS for j, _ in used) for i, _ in used[:200]), default=0)
+        crowd = crowding(np.array([i for i, _ in used], np.int64))
         return [
             float(exact > 0), np.log1p(exact), np.log1p(len(used) - exact), np.log1p(len(found) - len(used)),
             np.log1p(crowd), min(1.0, 20 * len(used) / max(words, 1)),
