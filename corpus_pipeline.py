@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is written as Parquet and read
 back as the next stage's documents. All but the last return the columns of ``docs``.
+
+A null text counts as empty, and a null id as an id like any other. Rows that share an id are one document to every
+stage: they are kept, dropped and repeated together, and never multiply each other.
 """
 
 from __future__ import annotations
@@ -38,20 +41,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source comes near its target weight.
 
-    A document stays as often as the mix takes its whole text, a part of it rounded to the nearest.
+    A document stays as often as the mix takes its whole text, a part of it rounded to the nearest. Rows that
+    share an id stay equally often.
     """
-    taken = mixing.mix(docs).select(
-        F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("times")
-    )
-    taken = taken.where("times > 0")
+    mixed = mixing.mix(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    taken = mixed.select("mixed_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("times")).where("times > 0")
     copies = docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"]))
     copy = F.explode(F.sequence(F.lit(1), taken["times"])).alias("copy")
     return copies.select(*(docs[c] for c in docs.columns), copy).toDF(*docs.columns, "copy of document").drop("copy of document")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text they decode to."""
-    return bpe.round_trip(docs, bpe.read_definition())
+    """Token ids of every document (``ids``, packed 32-bit integers), their number, and digests of the ids and of the text they decode to."""
+    return bpe.round_trip(docs, bpe.read_definition(), keep_ids=True)
 
 
 STAGES = [
