@@ -6,7 +6,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tillbook.operators import cleaning, layout, star
+from tillbook.operators import cleaning, layout, lookup_cost, star
 from tillbook.plans import duckdb_sql
 from tillbook.plans import queries as q
 from tillbook.sources.retail import read_retail_raw
@@ -91,6 +91,23 @@ def test_product_layout_has_bloom_filters(spark, facts, scratch):
     assert looked_up.count() == facts.where(facts.stock_code == "22011").count()
 
 
+def test_combined_layout_serves_both_keys(spark, data_root, scratch):
+    """Most row groups hold neither the most frequent nor an ordinary customer or product."""
+    raw = read_retail_raw(spark, os.path.join(data_root, "sf0.1"))
+    star.fact_sales(cleaning.typed_kept_lines(raw)).write.parquet(f"{scratch}/plain")
+    layout.write_fact_layout(layout.read_fact(spark, f"{scratch}/plain"), f"{scratch}/laid_out")
+    ordinary = layout.read_fact(spark, f"{scratch}/plain").where("customer_id != '10001'").agg({"customer_id": "max"}).first()[0]
+    lookups = [
+        lookup_cost.Lookup("hot customer", "customer_id", "10001"),
+        lookup_cost.Lookup("customer", "customer_id", ordinary),
+        lookup_cost.Lookup("product", "stock_code", "22011"),
+    ]
+    table = layout.read_fact(spark, f"{scratch}/laid_out", partitioned=True)
+    for r in lookup_cost.lookup_cost(table, "laid_out", lookups).collect():
+        assert r.rows_found == table.where(next(x for x in lookups if x.name == r.lookup).matches()).count() > 0
+        assert r.row_groups > 100 and r.row_groups_read < 0.35 * r.row_groups, r
+
+
 def test_layouts_keep_every_row(spark, facts, scratch):
     path = os.path.join(scratch, "combined")
     layout.write_fact_layout(facts, path)

@@ -13,7 +13,10 @@ on a laid-out table as on the plain one.
   keeps no filter for a chunk that is wholly dictionary-encoded; the
   dictionary answers the lookup then);
 * by month: one folder per invoice month; a date-range reader adds the
-  month predicate so only the months in range are listed and read.
+  month predicate so only the months in range are listed and read;
+* by all three: month folders, and inside a month a space-filling order over the ranges of customers
+  and products. Each row group then covers few ranges of either, so lookups by customer and by
+  product both skip most of them.
 
 The range partitioning always has a second column (the invoice date), so a
 key that holds a third of all rows is spread over several tasks and files
@@ -22,6 +25,7 @@ instead of landing in one.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +50,13 @@ MONTH_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("month", T.
 # Row groups small enough that a lookup skips most of a file; Parquet's default is 128 MB.
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+# Customers and products are cut into 2^6 ranges each, of about equally many facts in a sample of this size.
+RANGE_BITS = 6
+SAMPLED_FACTS = 20_000
+# The combined layout aims at this many row groups, so that small tables can be skipped in part too.
+ROW_GROUPS = 1000
+LEAST_ROWS, MOST_ROWS = 500, 1_000_000
+
 
 def _bloom(column: str) -> dict[str, str]:
     return {f"parquet.bloom.filter.enabled#{column}": "true"}
@@ -89,6 +100,41 @@ def by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def _range_starts(values: list[str]) -> Counter[str]:
+    """Where the ranges of a key start, the first one left out. At a very frequent key several start, so it has them to itself."""
+    ranges, values = 2**RANGE_BITS, sorted(values)
+    return Counter(values[len(values) * i // ranges] for i in range(1, ranges)) if values else Counter()
+
+
+def by_month_and_keys(fact: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Facts with their storage month, ordered for lookups by month, customer and product, and the options to write them with.
+
+    The place of a fact in its month interleaves the bits of its customer's and its product's range. The
+    ranges come from a sample; they decide where a fact is stored, never whether. ``fact`` is read for
+    its count and the sample first, so it should be a stored table.
+    """
+    rows = fact.count()
+    keys = ["customer_id", "stock_code"]
+    sample = fact.select(*keys).sample(min(1.0, SAMPLED_FACTS / max(rows, 1)), seed=7).limit(2 * SAMPLED_FACTS).collect()
+    place = F.lit(0)
+    for k, key in enumerate(keys):
+        rank = F.lit(0)
+        for start, times in _range_starts([r[key] for r in sample if r[key] is not None]).items():
+            rank = rank + F.when(F.col(key) >= F.lit(start), times).otherwise(0)
+        fact = fact.withColumn(f"_{key}_range", rank)
+        for bit in range(RANGE_BITS):
+            place = place + F.shiftleft(F.shiftright(f"_{key}_range", bit).bitwiseAND(1), 2 * bit + k)
+    order = ["month", "_place", *keys, "invoice_date"]
+    laid_out = (
+        fact.withColumns({"month": month_label("invoice_date"), "_place": place})
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(*MONTH_FACT_SCHEMA.fieldNames())
+    )
+    group_rows = min(MOST_ROWS, max(LEAST_ROWS, rows // ROW_GROUPS))
+    return laid_out, {"parquet.block.row.count.limit": str(group_rows), "parquet.block.size": str(ROW_GROUP_BYTES)}
+
+
 def write_by_customer(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
     _write(by_customer(fact), path, {}, row_group_bytes=row_group_bytes)
 
@@ -101,9 +147,10 @@ def write_by_month(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_
     _write(by_month(fact), path, {}, ("month",), row_group_bytes)
 
 
-def write_fact_layout(fact: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
-    """All three at once: month folders, customer order inside, Bloom filter on product."""
-    _write(by_month(fact), path, _bloom("stock_code"), ("month",), row_group_bytes)
+def write_fact_layout(fact: DataFrame, path: str) -> None:
+    """The combined layout: month folders, and customers and products close together inside."""
+    laid_out, options = by_month_and_keys(fact)
+    _write(laid_out, path, options, ("month",))
 
 
 def read_fact(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How much stored data a lookup reads, from the row-group statistics in Parquet footers."""
+"""How much stored data a lookup reads: the row groups that hold the rows it finds."""
 
 from __future__ import annotations
 
@@ -29,12 +29,8 @@ class Lookup(NamedTuple):
         return (column >= F.lit(self.low).cast(kind)) & (column < F.lit(self.below).cast(kind))
 
 
-def row_groups(spark: SparkSession, files: list[str], columns: list[str]) -> DataFrame:
-    """Stored bytes of every row group, and the range of each column in it as text.
-
-    One row per row group and column; ``low`` and ``high`` are NULL without statistics. Tasks read only footers.
-    Dates are written so that text order is time order.
-    """
+def row_groups(spark: SparkSession, files: list[str]) -> DataFrame:
+    """File, first and last row, and stored bytes of every row group. Tasks read only footers."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,52 +39,47 @@ def row_groups(spark: SparkSession, files: list[str], columns: list[str]) -> Dat
                 system, path = pyarrow.fs.FileSystem.from_uri(file)
                 with system.open_input_file(path) as source:
                     footer = pq.ParquetFile(source).metadata
+                start = 0
                 for g in range(footer.num_row_groups):
                     group = footer.row_group(g)
-                    chunks = [group.column(i) for i in range(group.num_columns)]
-                    stored = sum(chunk.total_compressed_size for chunk in chunks)
-                    for chunk in chunks:
-                        if chunk.path_in_schema in columns:
-                            known = chunk.statistics is not None and chunk.statistics.has_min_max
-                            low, high = (str(chunk.statistics.min), str(chunk.statistics.max)) if known else (None, None)
-                            rows.append((chunk.path_in_schema, stored, low, high))
-            names = ["column", "bytes", "low", "high"]
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
+                    stored = sum(group.column(i).total_compressed_size for i in range(group.num_columns))
+                    rows.append((file, start, start + group.num_rows - 1, stored))
+                    start += group.num_rows
+            kinds = {"file": pa.string(), "first_row": pa.int64(), "last_row": pa.int64(), "bytes": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
 
     paths = spark.createDataFrame([(file,) for file in files], "file string").repartition(max(1, min(len(files) // 16, 1000)))
-    return paths.mapInArrow(read, "column string, bytes long, low string, high string")
+    return paths.mapInArrow(read, "file string, first_row long, last_row long, bytes long")
+
+
+def _same_form(path: str) -> Column:
+    """Local paths come with one slash after the scheme or with three."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
 
 
 def lookup_cost(table: DataFrame, layout: str, lookups: list[Lookup]) -> DataFrame:
-    """Per lookup, the rows it finds and the row groups and bytes that statistics can't rule out.
+    """Per lookup, the rows it finds, and number and bytes of all row groups and of those that hold such rows.
 
-    ``table`` is read from Parquet files. Bloom filters and dictionaries may rule out more, so the figures are upper
-    bounds of what Spark reads.
+    ``table`` is read from Parquet files. No reader can skip a row group that holds a wanted row, and with statistics
+    and dictionaries Spark skips nearly all others.
     """
-    spark = table.sparkSession
-    found = [table.where(x.matches()).agg(F.lit(x.name).alias("lookup"), F.count(F.lit(1)).alias("rows_found")) for x in lookups]
-    rows_found = found[0]
-    for one in found[1:]:
-        rows_found = rows_found.unionByName(one)
-    bounds = spark.createDataFrame(
-        [(x.name, x.column, str(x.low), None if x.below is None else str(x.below)) for x in lookups],
-        "lookup string, column string, wanted string, below string",
-    )
-    starts_in_time = F.when(F.col("below").isNull(), F.col("low") <= F.col("wanted")).otherwise(F.col("low") < F.col("below"))
-    is_read = F.coalesce(starts_in_time & (F.col("high") >= F.col("wanted")), F.lit(True))
-    groups = row_groups(spark, table.inputFiles(), sorted({x.column for x in lookups}))
-    cost = (
-        groups.join(F.broadcast(bounds), "column")
-        .groupBy("lookup")
-        .agg(
-            F.count(F.lit(1)).alias("row_groups"),
-            F.count_if(is_read).alias("row_groups_read"),
-            F.sum("bytes").alias("bytes"),
-            F.coalesce(F.sum(F.when(is_read, F.col("bytes"))), F.lit(0)).alias("bytes_read"),
+    groups = row_groups(table.sparkSession, table.inputFiles())
+    whole = groups.agg(F.count(F.lit(1)).alias("row_groups"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+    out = None
+    for lookup in lookups:
+        hits = table.where(lookup.matches()).select(F.col("_metadata.file_path").alias("hit_file"), F.col("_metadata.row_index").alias("hit_row"))
+        in_group = (_same_form("file") == _same_form("hit_file")) & F.col("hit_row").between(F.col("first_row"), F.col("last_row"))
+        held = hits.join(groups, in_group).groupBy("file", "first_row", "bytes").agg(F.count(F.lit(1)).alias("hits"))
+        read = held.agg(
+            F.coalesce(F.sum("hits"), F.lit(0)).alias("rows_found"),
+            F.count(F.lit(1)).alias("row_groups_read"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes_read"),
+        )
+        # Both sides have one row.
+        both = read.withColumn("row", F.lit(1)).join(whole.withColumn("row", F.lit(1)), "row")
+        one = both.select(
+            F.lit(lookup.name).alias("lookup"), F.lit(layout).alias("layout"),
+            "rows_found", "row_groups", "row_groups_read", "bytes", "bytes_read",
         )
-    )
-    sizes = ["row_groups", "row_groups_read", "bytes", "bytes_read"]
-    return rows_found.join(cost, "lookup", "left").select(
-        "lookup", F.lit(layout).alias("layout"), "rows_found", *[F.coalesce(c, F.lit(0)).alias(c) for c in sizes]
-    )
+        out = one if out is None else out.unionByName(one)
+    return out

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import month_label
-from tillbook.operators import cleaning, layout, star, summaries
+from tillbook.operators import cleaning, star, summaries
 from tillbook.plans import jobs
 from tillbook.schema import POSITION_COLUMNS, STORED_CLEAN_SCHEMA
 from tillbook.sources.warehouse import PublishedRun, Warehouse, run_tag
@@ -85,9 +85,7 @@ def _update_tables(wh: Warehouse, before: PublishedRun, incoming: DataFrame, tag
     new = incoming.join(repeats, POSITION_COLUMNS, "left_anti")
     folders = {name: list(paths) for name, paths in before.folders.items()}
 
-    facts = layout.by_month(star.fact_sales(new))
-    added = wh.write(facts, jobs.FACT_SALES, tag, partition_by=("month",), options=jobs.FACT_OPTIONS)
-    folders[jobs.FACT_SALES].append(added)
+    folders[jobs.FACT_SALES].append(jobs.write_facts(wh, star.fact_sales(new), tag))
     folders[jobs.CLEAN_LINES] = [wh.write(merge_lines(kept, new, repeats), jobs.CLEAN_LINES, tag)]
     clean = wh.read(jobs.CLEAN_LINES, tag, STORED_CLEAN_SCHEMA)
 

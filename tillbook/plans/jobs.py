@@ -45,11 +45,6 @@ PRIOR_TAG = "00000000T000000000001"
 RAW_LINE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "received_at"])
 SNAPSHOT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("version_ts", T.TimestampNTZType())])
 
-FACT_OPTIONS = {
-    "parquet.bloom.filter.enabled#stock_code": "true",
-    "parquet.block.size": str(layout.ROW_GROUP_BYTES),
-}
-
 
 def land_feed_lines(wh: Warehouse, parsed: DataFrame, run_ts: datetime) -> DataFrame:
     """Write typed raw lines parsed from export files once per run; read them back.
@@ -102,24 +97,27 @@ def star_tables(wh: Warehouse, tag: str | None = None) -> dict[str, DataFrame]:
     }
 
 
+def write_facts(wh: Warehouse, facts: DataFrame, tag: str) -> str:
+    """Store facts in the combined layout as version ``tag``; a version that is there already is kept."""
+    done = wh.version_path(FACT_SALES, tag)
+    if done is not None:
+        return done
+    laid_out, options = layout.by_month_and_keys(facts)
+    return wh.write(laid_out, FACT_SALES, tag, partition_by=("month",), options=options)
+
+
 def load_star_schema(wh: Warehouse, clean: DataFrame, run_ts: datetime) -> DataFrame:
     """Write both dimensions and the fact table; return their row counts.
 
-    The fact table is stored in the combined layout (month folders, customer
-    order, Bloom filter on the product code), so the load also builds what
-    an index would give a row store.
+    The fact table is stored in the combined layout (month folders with customers
+    and products close together), so the load also builds what an index would give a row store.
+    ``clean`` should be a stored table, as :func:`clean_feed` returns it.
     """
     tag = run_tag(run_ts)
     in_parallel(
         lambda: wh.write(star.dim_customers(clean), DIM_CUSTOMERS, tag),
         lambda: wh.write(star.dim_products(clean), DIM_PRODUCTS, tag),
-        lambda: wh.write(
-            layout.by_month(star.fact_sales(clean)),
-            FACT_SALES,
-            tag,
-            partition_by=("month",),
-            options=FACT_OPTIONS,
-        ),
+        lambda: write_facts(wh, star.fact_sales(clean), tag),
     )
     return star.row_counts(star_tables(wh, tag))
 

@@ -299,10 +299,11 @@ def layout_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts stored in the combined layout and read back whole."""
-    path = job_folder(spark, "apply_fact_layout")
-    layout.write_fact_layout(_facts(spark, data_dir), path)
-    return layout.read_fact(spark, path, partitioned=True)
+    """Stored facts written again in the combined layout and read back whole."""
+    root = job_folder(spark, "apply_fact_layout")
+    _facts(spark, data_dir).write.parquet(f"{root}/plain")
+    layout.write_fact_layout(layout.read_fact(spark, f"{root}/plain"), f"{root}/laid_out")
+    return layout.read_fact(spark, f"{root}/laid_out", partitioned=True)
 
 
 def layout_lookup_cost(spark: SparkSession, data_dir: str) -> DataFrame:
