@@ -34,10 +34,12 @@ def customer_label(c: str | Column) -> Column:
 
     The double is truncated toward zero to a whole number first; a string such
     as ``'12346.0'`` is read as a double before, because a direct string to
-    bigint cast rejects the decimal part.
+    bigint cast rejects the decimal part. Numbers beyond 64 bits are written in plain digits too.
     """
-    c = _col(c)
-    return c.cast("double").cast("long").cast("string")
+    number = _col(c).cast("double")
+    return F.when(F.abs(number) < 2.0**63, number.cast("long").cast("string")).otherwise(
+        number.try_cast("decimal(38,0)").cast("string")
+    )
 
 
 def parse_timestamp_strict(c: str | Column, fmt: str = INVOICE_DATE_FORMAT) -> Column:

@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 from tillbook.operators import layout, metadata, quality, star, summaries
 from tillbook.operators.cleaning import clean_lines, rejected_lines
 from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA, STORED_CLEAN_SCHEMA
+from tillbook.sources import csv_files
 from tillbook.sources.warehouse import PublishedRun, Warehouse, run_tag
 
 LANDED_LINES = "landed_lines"
 CLEAN_LINES = "clean_lines"
+CLEAN_CSV = "clean_csv"
 REJECTED_LINES = "rejected_lines"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -58,6 +60,17 @@ def land_feed_lines(wh: Warehouse, parsed: DataFrame, run_ts: datetime) -> DataF
     return wh.read(LANDED_LINES, tag, RAW_LINE_SCHEMA)
 
 
+def clean_csv_files(wh: Warehouse, lines: DataFrame, run_ts: datetime) -> DataFrame:
+    """Physical lines of landed CSV files, corrected ones included -> clean lines, also exported as CSV files.
+
+    A file that landed again replaces its earlier landing whole. Fields may hold line breaks.
+    """
+    parsed = csv_files.parse_feed_lines(csv_files.csv_records(csv_files.latest_landings(lines)))
+    clean = clean_feed(wh, land_feed_lines(wh, parsed, run_ts), run_ts)
+    wh.write(csv_files.export_lines(clean), CLEAN_CSV, run_tag(run_ts), fmt="csv", options=csv_files.EXPORT_OPTIONS)
+    return clean
+
+
 def in_parallel(*steps: Callable[[], object]) -> list[object]:
     """Run independent steps as concurrent Spark jobs; re-raise the first failure.
 

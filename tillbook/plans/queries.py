@@ -2,6 +2,7 @@
 
 The data folder holds the landed tables as ``<name>.parquet``: ``retail_raw``
 (invoice lines), ``feed_text`` (export files as text lines),
+``monthly_text`` (monthly files as text lines, some landed again corrected),
 ``registry_prior`` (metadata left by an earlier run) and ``quality_runs``
 (check history of earlier runs). Queries that write do so into a new folder
 under the session's checkpoint root and return what they read back.
@@ -148,6 +149,12 @@ def csv_feed_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_feed(wh, raw, DEFAULT_RUN_TS)
 
 
+def monthly_files_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly CSV files, corrected ones in place of what they correct, parsed and fully cleaned."""
+    wh = _warehouse(spark, "monthly_files_to_clean")
+    return jobs.clean_csv_files(wh, read_table(spark, data_dir, "monthly_text"), DEFAULT_RUN_TS)
+
+
 def csv_export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines written as headed CSV files, read back as text fields."""
     path = job_folder(spark, "csv_export_clean")
