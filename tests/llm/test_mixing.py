@@ -1,7 +1,7 @@
 import pytest
 
 from tests.llm.rows import no_documents, odd_documents, sentence
-from tillbook.llm.mixing import block_quotas, mix, shard_quotas, targets
+from tillbook.llm.mixing import block_quotas, mix, shard_of, shard_quotas, targets
 
 
 def refill(sizes):
@@ -59,3 +59,20 @@ def test_highest_quotients_win_blocks(spark):
 
 def test_empty_table(spark):
     assert mix(no_documents(spark)).collect() == []
+
+
+def test_every_shard_gets_its_share_of_each_source(spark):
+    docs = spark.createDataFrame([(i, sentence(i, 40), "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    rows = mix(docs, shards=5).collect()
+    words = {}
+    for r in rows:
+        assert len(r.shards) == -(-r.taken // r["size"]) and all(0 <= shard < 5 for shard in r.shards)
+        for copy, shard in enumerate(r.shards):
+            words[r.source, shard] = words.get((r.source, shard), 0) + min(r["size"], r.taken - copy * r["size"])
+    taken = {source: sum(r.taken for r in rows if r.source == source) for source in "abc"}
+    assert len(words) == 15
+    assert all(abs(n - taken[source] / 5) <= 100 for (source, _), n in words.items())  # a text and a block more or less
+    quotas = shard_quotas(spark.createDataFrame([("a", 37), ("b", 3)], "source string, blocks long"), 5)
+    blocks = spark.sql("SELECT source, blocks, explode(sequence(0, blocks - 1)) AS block FROM VALUES ('a', 37L), ('b', 3L) AS t(source, blocks)")
+    held = blocks.withColumn("shard", shard_of(blocks["block"], blocks["blocks"], 5)).groupBy("source", "shard").count()
+    assert sorted(map(tuple, held.collect())) == sorted((r.source, r.shard, r.blocks) for r in quotas.collect() if r.blocks)

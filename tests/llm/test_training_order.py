@@ -41,8 +41,12 @@ def test_documents_become_vocabulary_ids(spark, scratch, monkeypatch):
     # Made-up texts; one spells out the end token.
     texts = {i: sentence(i, i % 60) for i in range(300)} | {300: "before <|endoftext|> after"}
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
-    training_order.documents_training_order(spark, scratch)
+    index = training_order.documents_training_order(spark, scratch).collect()
     stored = list(read_sequences(f"file://{folder}", 0))
+    for r in index[:20]:
+        with open(r.path.removeprefix("file://"), "rb") as shard:
+            shard.seek(r.byte_offset)
+            assert shard.read(len(stored[r.slot])) == stored[r.slot]
     order = permute(np.arange(len(stored)), len(stored), 1)
     own = bpe.tokenizer(bpe.read_definition())
     ids = np.frombuffer(b"".join(stored[s] for s in order), "<u2").astype("<u4")

@@ -3,13 +3,14 @@
 The mix is cut into blocks of equally many words. Sources win blocks by the highest
 quotients target / (2k - 1), which gives whole numbers of blocks. A source's documents form
 a stream in seeded random order, and its blocks are the first ones of that stream, read again
-from the start when the source gives more than it has. What each document adds follows
+from the start when the source gives more than it has. Every output shard has its quota of each
+source's blocks, the next ones of the stream. What each document adds, and to which shards, follows
 from its place in the stream, so no block is ever listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import tables
@@ -17,6 +18,7 @@ from tillbook.llm import tables
 MOST_REPEATS = 3
 BLOCK_WORDS = 16
 DOCS_PER_RUN = 20_000
+SHARDS = 64
 
 
 def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -98,6 +100,11 @@ def shard_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     )
 
 
+def shard_of(block: Column, blocks: Column, shards: int) -> Column:
+    """The shard whose quota by :func:`shard_quotas` holds a source's block number ``block``, from 0."""
+    return F.floor(((block + 1) * shards - 1) / blocks).cast("int")
+
+
 def mix(
     docs: DataFrame,
     seed: int = 7,
@@ -105,10 +112,12 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    shards: int = SHARDS,
 ) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source), ``taken`` and ``source``.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source), ``taken``, ``source`` and ``shards``: per copy
+    that the mix takes of the document, the output shard in which it begins.
     Null texts and texts without words have size 0 and give nothing; documents without a source form
     one source. Equal ids are ordered by size. The same seed gives the same mix. Other columns are
     ignored, and an empty table gives an empty result.
@@ -130,6 +139,10 @@ def mix(
     )
     here = Window.partitionBy("place", "run").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     words = F.least(F.col("blocks") * block_words, F.col("source_size") * MOST_REPEATS)
+
+    def begins_in(copy: Column) -> Column:
+        return shard_of(F.floor((copy * F.col("source_size") + F.col("start")) / block_words), F.col("blocks"), shards)
+
     return (
         drawn.join(starts, ["place", "run"])
         .withColumn("start", F.col("run_start") + F.sum("size").over(here) - F.col("size"))
@@ -140,7 +153,9 @@ def mix(
             F.col("passes") * F.col("size")
             + F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), F.col("rest")) - F.col("start")),
         )
-        .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "source")
+        .withColumn("copies", F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))).otherwise(0))
+        .withColumn("shards", F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), begins_in)).otherwise(F.array()))
+        .select("doc_id", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"), "source", "shards")
     )
 
 

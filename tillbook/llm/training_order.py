@@ -170,9 +170,10 @@ def read_sequences(folder: str, start: int, sequence_bytes: int = SEQUENCE_BYTES
 
 
 def documents_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as sequences of vocabulary ids in training order, in a new folder of shards."""
+    """All documents as sequences of vocabulary ids in training order, in a new folder of shards; ``path`` names each shard."""
     folder = job_folder(spark, "training_order")
     if "://" not in folder and not folder.startswith("file:"):
         folder = f"file://{folder}"
     encode, end = vocabulary_ids(bpe.read_definition())
-    return write_in_training_order(tables.read(spark, data_dir, "documents"), folder, encode=encode, end=end)
+    index = write_in_training_order(tables.read(spark, data_dir, "documents"), folder, encode=encode, end=end)
+    return index.withColumn("path", F.format_string(f"{folder.replace('%', '%%')}/shard-%08d.bin", "shard"))
