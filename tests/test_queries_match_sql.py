@@ -24,6 +24,7 @@ EDGE_QUERIES = [
     "rejected_lines",
     "products_bought_together",
     "csv_read_clean",
+    "revenue_as_reported",
 ]
 
 

@@ -433,6 +433,22 @@ SELECT stock_code, rank, other_code, baskets_together, baskets_together / basket
 FROM ranked JOIN sizes USING (stock_code) WHERE rank <= 5"""
 
 
+REVENUE_AS_REPORTED = f"""WITH {CLEAN_CTES},
+closings AS (
+  SELECT CAST(unnest(generate_series(
+    date_trunc('month', min(received_at)) + INTERVAL 1 MONTH, date_trunc('month', max(received_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH
+  )) AS DATE) AS closing FROM raw
+),
+known AS (
+  SELECT DISTINCT closing, {_KEY} FROM closings JOIN raw ON received_at < closing
+  WHERE CustomerID IS NOT NULL AND Quantity > 0 AND UnitPrice > 0
+)
+SELECT closing, strftime(strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, count(*) AS num_sales,
+       CAST(sum(Quantity) AS BIGINT) AS total_items,
+       CAST(round(sum(CAST(Quantity AS DECIMAL(19,0)) * CAST(UnitPrice AS DECIMAL(18,8))), 2) AS DOUBLE) AS total_revenue
+FROM known GROUP BY 1, 2"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "dedup_exact": DEDUP_EXACT,
@@ -465,6 +481,7 @@ BY_QUERY = {
     "refresh_metadata": REFRESH_METADATA,
     "sales_by_country": SALES_BY_COUNTRY,
     "sales_by_month": SALES_BY_MONTH,
+    "revenue_as_reported": REVENUE_AS_REPORTED,
     "build_summary_cache": BUILD_SUMMARY_CACHE,
     "customer_total_quantity": CUSTOMER_TOTAL_QUANTITY,
     "customer_total_quantity_sql": CUSTOMER_TOTAL_QUANTITY,

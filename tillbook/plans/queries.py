@@ -250,6 +250,20 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.sales_by_month(_facts(spark, data_dir))
 
 
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales as each month-end closing knew them."""
+    raw = raw_lines(spark, data_dir)
+    last_landing = raw.agg(F.max("received_at")).first()[0]
+    # A line that landed several times counts from its first landing on.
+    landed = raw.groupBy(*DATA_COLUMNS).agg(F.min("received_at").alias("received_at"))
+    kept = cleaning.filter_positive_price(cleaning.filter_positive_quantity(cleaning.drop_missing_customer(landed)))
+    typed = cleaning.parse_invoice_date(kept)
+    facts = typed.select(
+        F.col("InvoiceDate").alias("invoice_date"), F.col("Quantity").alias("quantity"), F.col("UnitPrice").alias("unit_price"), "received_at"
+    )
+    return summaries.sales_as_reported(facts, last_landing)
+
+
 def build_summary_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both summaries rebuilt from a fresh load, as one table."""
     wh = _loaded(spark, data_dir, "build_summary_cache")
