@@ -25,10 +25,9 @@ instead of landing in one.
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,8 +49,8 @@ MONTH_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("month", T.
 # Row groups small enough that a lookup skips most of a file; Parquet's default is 128 MB.
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 
-# Customers and products are cut into 2^6 ranges each, of about equally many facts in a sample of this size.
-RANGE_BITS = 6
+# Customers and products are cut into 2^5 ranges each, of about equally many facts in a sample of this size.
+RANGE_BITS = 5
 SAMPLED_FACTS = 20_000
 # The combined layout aims at this many row groups, so that small tables can be skipped in part too.
 ROW_GROUPS = 1000
@@ -100,10 +99,19 @@ def by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def _range_starts(values: list[str]) -> Counter[str]:
+def _range_starts(values: list[str]) -> list[str]:
     """Where the ranges of a key start, the first one left out. At a very frequent key several start, so it has them to itself."""
     ranges, values = 2**RANGE_BITS, sorted(values)
-    return Counter(values[len(values) * i // ranges] for i in range(1, ranges)) if values else Counter()
+    return [values[len(values) * i // ranges] for i in range(1, ranges)] if values else []
+
+
+def _range_of(key: str, starts: list[str], before: int = 0) -> Column:
+    """The number of a key's range, found by halving; 0 for NULL."""
+    if not starts:
+        return F.lit(before)
+    middle = len(starts) // 2
+    upper = _range_of(key, starts[middle + 1 :], before + middle + 1)
+    return F.when(F.col(key) >= F.lit(starts[middle]), upper).otherwise(_range_of(key, starts[:middle], before))
 
 
 def by_month_and_keys(fact: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -118,10 +126,8 @@ def by_month_and_keys(fact: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     sample = fact.select(*keys).sample(min(1.0, SAMPLED_FACTS / max(rows, 1)), seed=7).limit(2 * SAMPLED_FACTS).collect()
     place = F.lit(0)
     for k, key in enumerate(keys):
-        rank = F.lit(0)
-        for start, times in _range_starts([r[key] for r in sample if r[key] is not None]).items():
-            rank = rank + F.when(F.col(key) >= F.lit(start), times).otherwise(0)
-        fact = fact.withColumn(f"_{key}_range", rank)
+        starts = _range_starts([r[key] for r in sample if r[key] is not None])
+        fact = fact.withColumn(f"_{key}_range", _range_of(key, starts))
         for bit in range(RANGE_BITS):
             place = place + F.shiftleft(F.shiftright(f"_{key}_range", bit).bitwiseAND(1), 2 * bit + k)
     order = ["month", "_place", *keys, "invoice_date"]
