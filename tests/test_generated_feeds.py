@@ -62,6 +62,9 @@ QUERIES = [
     "explore_raw_profile",
     "profile_head",
     "impute_group_mode",
+    "match_returns",
+    "customer_country_history",
+    "customer_segments",
 ]
 
 

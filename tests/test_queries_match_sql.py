@@ -25,6 +25,9 @@ EDGE_QUERIES = [
     "products_bought_together",
     "csv_read_clean",
     "revenue_as_reported",
+    "match_returns",
+    "customer_country_history",
+    "customer_segments",
 ]
 
 

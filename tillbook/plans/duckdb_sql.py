@@ -449,6 +449,62 @@ SELECT closing, strftime(strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS
 FROM known GROUP BY 1, 2"""
 
 
+# A sale keeps what is left of it at the lowest later point of the running stock; a return finds its units above the lowest earlier one.
+MATCH_RETURNS = f"""{_with(CLEAN_CTES)},
+traded AS (
+  SELECT src_file, src_line, InvoiceDate, CustomerID, StockCode, Quantity, UnitPrice FROM clean
+  UNION ALL
+  SELECT src_file, src_line, strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S'), CAST(CAST(trunc(CustomerID) AS BIGINT) AS VARCHAR),
+         StockCode, Quantity, UnitPrice
+  FROM firsts WHERE CustomerID IS NOT NULL AND Quantity < 0 AND starts_with(InvoiceNo, 'C')
+),
+stock AS (
+  SELECT *, sum(Quantity) OVER (
+    PARTITION BY CustomerID, StockCode ORDER BY InvoiceDate, src_file, src_line ROWS UNBOUNDED PRECEDING
+  ) AS in_hand FROM traded
+),
+left_of AS (
+  SELECT *, greatest(0, min(in_hand) OVER (
+    PARTITION BY CustomerID, StockCode ORDER BY InvoiceDate, src_file, src_line ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+  ) - (in_hand - Quantity)) AS stays FROM stock
+)
+SELECT src_file, src_line, CustomerID AS customer_id, StockCode AS stock_code, Quantity AS quantity,
+       CAST(Quantity - stays AS BIGINT) AS quantity_returned,
+       CAST(round(CAST(stays AS DECIMAL(19,0)) * CAST(UnitPrice AS DECIMAL(18,8)), 2) AS DOUBLE) AS kept_revenue
+FROM left_of WHERE Quantity > 0"""
+
+CUSTOMER_COUNTRY_HISTORY = f"""{_with(CLEAN_CTES)},
+marked AS (
+  SELECT *, lower(trim(Country)) IS DISTINCT FROM lag(lower(trim(Country))) OVER purchases AS starts
+  FROM clean WINDOW purchases AS (PARTITION BY CustomerID ORDER BY InvoiceDate, src_file, src_line)
+),
+numbered AS (
+  SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (
+    PARTITION BY CustomerID ORDER BY InvoiceDate, src_file, src_line ROWS UNBOUNDED PRECEDING) AS INTEGER) AS period_no
+  FROM marked
+),
+periods AS (
+  SELECT CustomerID AS customer_id, period_no, max(Country) FILTER (starts) AS country, min(InvoiceDate) AS valid_from, count(*) AS num_sales,
+         CAST(round(sum(CAST(Quantity AS DECIMAL(19,0)) * CAST(UnitPrice AS DECIMAL(18,8))), 2) AS DOUBLE) AS total_revenue
+  FROM numbered GROUP BY 1, 2
+)
+SELECT customer_id, period_no, country, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY period_no) AS valid_to, num_sales, total_revenue
+FROM periods"""
+
+CUSTOMER_SEGMENTS = f"""{_with(CLEAN_CTES)},
+customers AS (
+  SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice_no) AS invoices,
+         CAST(round(sum(CAST(quantity AS DECIMAL(19,0)) * CAST(unit_price AS DECIMAL(18,8))), 2) AS DOUBLE) AS revenue
+  FROM fact GROUP BY 1
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM customers"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "dedup_exact": DEDUP_EXACT,
@@ -497,6 +553,9 @@ BY_QUERY = {
     "price_changes": PRICE_CHANGES,
     "rejected_lines": REJECTED_LINES,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "match_returns": MATCH_RETURNS,
+    "customer_country_history": CUSTOMER_COUNTRY_HISTORY,
+    "customer_segments": CUSTOMER_SEGMENTS,
     "csv_feed_scan": CSV_FEED_SCAN,
     "csv_feed_to_clean": CSV_FEED_TO_CLEAN,
 }

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.operators import layout, metadata, quality, star, summaries
+from tillbook.operators import layout, metadata, quality, returns, star, summaries
 from tillbook.operators.cleaning import clean_lines, rejected_lines
 from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA, STORED_CLEAN_SCHEMA
 from tillbook.sources import csv_files
@@ -28,6 +28,9 @@ LANDED_LINES = "landed_lines"
 CLEAN_LINES = "clean_lines"
 CLEAN_CSV = "clean_csv"
 REJECTED_LINES = "rejected_lines"
+TRADED_LINES = "traded_lines"
+MATCHED_LINES = "matched_lines"
+RETURNS_WITHOUT_SALE = "returns_without_sale"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
@@ -97,6 +100,16 @@ def set_aside_rejected(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataF
     return wh.read(REJECTED_LINES, tag)
 
 
+def match_returns(wh: Warehouse, raw: DataFrame, run_ts: datetime) -> DataFrame:
+    """Sales of the raw lines (NaN as NULL) less what came back; units that no sale explains are set aside as a table."""
+    tag = run_tag(run_ts)
+    wh.write(returns.sales_and_returns(raw), TRADED_LINES, tag)
+    wh.write(returns.match_returns(wh.read(TRADED_LINES, tag)), MATCHED_LINES, tag)
+    matched = wh.read(MATCHED_LINES, tag)
+    wh.write(returns.returns_without_sale(matched), RETURNS_WITHOUT_SALE, tag)
+    return returns.kept_sales(matched)
+
+
 def read_fact_sales(wh: Warehouse, tag: str | None = None) -> DataFrame:
     """The fact table with its six columns (the storage month dropped)."""
     return wh.read(FACT_SALES, tag, layout.MONTH_FACT_SCHEMA).select(*layout.FACT_SCHEMA.fieldNames())

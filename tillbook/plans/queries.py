@@ -10,24 +10,25 @@ under the session's checkpoint root and return what they read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import approx, behaviour, cleaning, layout, lookup_cost, profiling, quality, star, summaries
+from tillbook.operators import approx, behaviour, cleaning, customers, forecast, layout, lookup_cost, profiling, quality, star, summaries
 from tillbook.plans import jobs
 from tillbook.schema import DATA_COLUMNS, POSITION_COLUMNS
 from tillbook.session import job_folder
 from tillbook.sources import csv_files
 from tillbook.sources.retail import raw_lines, read_retail_raw, read_table
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, run_tag
 
 # Run timestamp used when a query writes warehouse tables; later than any earlier history.
 DEFAULT_RUN_TS = datetime(2024, 1, 1, 2, 0, 0)
 DEFAULT_CUSTOMER = "10001"
 DEFAULT_PRODUCT = "22011"
 DEFAULT_RANGE = (datetime(2023, 11, 1), datetime(2023, 12, 1))
+DEFAULT_MONTH = date(2023, 11, 1)
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -383,3 +384,27 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often on the same invoice as each product."""
     return behaviour.products_bought_together(_facts(spark, data_dir))
+
+
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the units that came back and the revenue that stayed."""
+    return jobs.match_returns(_warehouse(spark, "match_returns"), raw_lines(spark, data_dir), DEFAULT_RUN_TS)
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country a customer has bought from, with its dates and sales."""
+    return customers.country_history(cleaning.typed_kept_lines(read_retail_raw(spark, data_dir)))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    wh = _warehouse(spark, "customer_segments")
+    wh.write(customers.customer_values(_facts(spark, data_dir)), "customer_values", run_tag(DEFAULT_RUN_TS))
+    return customers.customer_segments(wh.read("customer_values"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Units of every product expected to sell in ``month``, from the sales before it."""
+    wh = _warehouse(spark, "demand_forecast")
+    wh.write(forecast.units_by_month(_facts(spark, data_dir), month), "units_by_month", run_tag(DEFAULT_RUN_TS))
+    return forecast.demand_forecast(wh.read("units_by_month"))
