@@ -2,7 +2,7 @@ import hashlib
 import re
 
 from tests.llm.rows import no_documents, odd_documents
-from tillbook.llm.exact_dedup import exact_duplicates
+from tillbook.llm.exact_dedup import digests, exact_duplicates, merge_runs
 
 
 def expected(rows):
@@ -28,5 +28,13 @@ def test_large_group_of_copies_and_ties(spark):
     assert got.where("group_size = 1000 and kept").count() == 1
 
 
+def test_parts_grow_with_the_table(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "string(id % 400) AS text")
+    runs = merge_runs(digests(docs), part_rows=8)
+    assert runs.rdd.getNumPartitions() == 128
+    groups = {(r.keep_id, r.group_size) for r in runs.collect()}
+    assert groups == {(i, 3 if i < 100 else 2) for i in range(400)}
+
+
 def test_empty_table(spark):
     assert exact_duplicates(no_documents(spark)).collect() == []

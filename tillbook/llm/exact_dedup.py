@@ -1,11 +1,13 @@
 """Exact duplicates by a tree-merge of sorted digest runs.
 
-Every text becomes a small digest row. Rows start spread over ``4 ** levels`` parts
-by document, each part a sorted run with one row per distinct text. In every round,
-groups of four parts exchange quarters of their runs, chosen by two bits of the digest,
-and merge what they receive; each merge keeps the best row of a text and adds up its
-copies. After the last round a text lies in one part. A text that fills a third
+Every text becomes a small digest row. Rows start spread over parts by document, each
+part a sorted run with one row per distinct text. The number of a part has a third of its bits
+settled in each of three rounds: parts that differ in these bits alone exchange shares of their runs, chosen by the
+same bits of the digest, and merge what they receive. Each merge keeps the best row of a text and adds up
+its copies. After the last round a text lies in one part. A text that fills a third
 of the table sends a handful of rows per part and round, never its whole group.
+
+The number of parts doubles with the table, so that a task's run keeps its size.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from tillbook.llm import tables
 SPACES = " \t\n\x0b\x0c\r"
 # A digest alone decides nothing: rows merge only if a second hash and the length agree too.
 KEY = ["digest", "check", "letters"]
+ROUNDS = 3
+# At least 64 parts; more once a part would hold more than this many documents.
+LEAST_BITS = 6
+PART_ROWS = 2_000_000
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -34,28 +40,32 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def _merge(runs: DataFrame, part: Column, parts: int) -> DataFrame:
-    """Send each row to its next part, sort there, and merge the rows of one text."""
+    """Send each row to its next part, one task each, sort there, and merge the rows of one text."""
     return (
-        runs.withColumn("part", part)
-        .repartition(parts, "part")
+        runs.withColumn("part", part.cast("int"))
+        .repartitionById(parts, "part")
         .sortWithinPartitions("part", *KEY)
         .groupBy("part", *KEY)
         .agg(F.min("best").alias("best"), F.sum("copies").alias("copies"))
     )
 
 
-def merge_runs(rows: DataFrame, levels: int = 3) -> DataFrame:
-    """The best row and the number of copies of every distinct text."""
-    parts = 4**levels
+def merge_runs(rows: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The best row and the number of copies of every distinct text.
+
+    ``rows`` are stored digests; they are counted first.
+    """
+    bits = max(LEAST_BITS, (rows.count() // part_rows).bit_length())
+    parts = 2**bits
     best = F.struct((-F.col("chars")).alias("shortness"), F.col("doc_id").alias("keep_id"))
     runs = (
-        rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+        rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
         .groupBy("part", *KEY)
         .agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("copies"))
     )
-    for level in range(levels):
-        digit = 3 * 4**level
-        runs = _merge(runs, F.col("part").bitwiseAND(F.lit(parts - 1 - digit)) + F.col("check").bitwiseAND(F.lit(digit)), parts)
+    for first in range(ROUNDS):
+        settled = sum(1 << bit for bit in range(first, bits, ROUNDS))
+        runs = _merge(runs, F.col("part").bitwiseAND(F.lit(parts - 1 - settled)) + F.col("check").bitwiseAND(F.lit(settled)), parts)
     return runs.select(*KEY, "best.keep_id", F.col("copies").alias("group_size"))
 
 
