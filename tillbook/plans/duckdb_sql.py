@@ -176,6 +176,17 @@ REVENUE_FOR_DATE_RANGE = f"""{_with(CLEAN_CTES)}
 SELECT {_MEASURES} FROM fact
 WHERE invoice_date >= TIMESTAMP '2023-11-01 00:00:00' AND invoice_date < TIMESTAMP '2023-12-01 00:00:00'"""
 
+REVENUE_FOR_REPORT_RANGES = f"""{_with(CLEAN_CTES)},
+ranges AS (
+  SELECT * FROM (VALUES
+    ('today', TIMESTAMP '2023-12-10 00:00:00'), ('month_to_date', TIMESTAMP '2023-12-01 00:00:00'),
+    ('year_to_date', TIMESTAMP '2023-01-01 00:00:00'), ('last_7_days', TIMESTAMP '2023-12-03 15:30:00'),
+    ('last_365_days', TIMESTAMP '2022-12-10 15:30:00')) AS r(range_name, start)
+)
+SELECT range_name, CAST(count(invoice_date) AS BIGINT) AS num_sales, CAST(sum(quantity) AS BIGINT) AS total_items,
+       CAST(round(sum(CAST(quantity AS DECIMAL(19,0)) * CAST(unit_price AS DECIMAL(18,8))), 2) AS DOUBLE) AS total_revenue
+FROM ranges LEFT JOIN fact ON invoice_date >= start AND invoice_date < TIMESTAMP '2023-12-10 15:30:00' GROUP BY 1"""
+
 PRODUCT_SALES_LOOKUP = f"""{_with(CLEAN_CTES)}
 SELECT {_MEASURES} FROM fact WHERE stock_code = '22011'"""
 
@@ -542,6 +553,7 @@ BY_QUERY = {
     "customer_total_quantity": CUSTOMER_TOTAL_QUANTITY,
     "customer_total_quantity_sql": CUSTOMER_TOTAL_QUANTITY,
     "revenue_for_date_range": REVENUE_FOR_DATE_RANGE,
+    "revenue_for_report_ranges": REVENUE_FOR_REPORT_RANGES,
     "product_sales_lookup": PRODUCT_SALES_LOOKUP,
     "summary_reconciliation": SUMMARY_RECONCILIATION,
     "layout_by_customer": LAYOUT_BY_CUSTOMER,

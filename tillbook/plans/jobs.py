@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.operators import layout, metadata, quality, returns, star, summaries
+from tillbook.operators import calendar, layout, metadata, quality, returns, star, summaries
 from tillbook.operators.cleaning import clean_lines, rejected_lines
 from tillbook.schema import CLEAN_SCHEMA, METADATA_SCHEMA, QUALITY_LOG_SCHEMA, RAW_SCHEMA, STORED_CLEAN_SCHEMA
 from tillbook.sources import csv_files
@@ -39,6 +39,7 @@ SNAPSHOTS = "snapshots"
 METADATA = "metadata"
 CACHE_BY_COUNTRY = "cache_sales_by_country"
 CACHE_BY_MONTH = "cache_sales_by_month"
+CALENDAR_TOTALS = "calendar_totals"
 
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
 
@@ -262,6 +263,21 @@ def summary_cache(wh: Warehouse, tag: str | None = None) -> DataFrame:
     return by_country.unionByName(by_month)
 
 
+def revenue_for_date_ranges(wh: Warehouse, ranges: list[calendar.DateRange]) -> DataFrame:
+    """Lines, units and revenue of date ranges, from stored totals of days, months and years.
+
+    Facts are written once, a folder for every run that brought some. Each folder gets its totals the first time it is
+    asked for, so totals never go stale. Sales are read only for parts of days at the ends of a range.
+    """
+    run = wh.published()
+    folders = run.folders[FACT_SALES] if run else [wh.latest_path(FACT_SALES)]
+    reader = wh.spark.read.schema(layout.MONTH_FACT_SCHEMA).option("basePath", wh.table_path(FACT_SALES))
+    tags = {path: tag for tag, path in wh.committed(FACT_SALES)}
+    totals = [wh.write(calendar.calendar_totals(reader.parquet(path)), CALENDAR_TOTALS, tags[path]) for path in folders]
+    end_sales = calendar.sales_at_range_ends(reader.parquet(*folders), ranges)
+    return calendar.range_totals(wh.spark.read.parquet(*totals), end_sales, ranges)
+
+
 _SUMMARY_FIELDS = [
     T.StructField("num_sales", T.LongType()),
     T.StructField("total_items", T.LongType()),

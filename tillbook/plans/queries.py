@@ -10,12 +10,13 @@ under the session's checkpoint root and return what they read back.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import approx, behaviour, cleaning, customers, forecast, layout, lookup_cost, profiling, quality, star, summaries
+from tillbook.operators.calendar import DateRange
 from tillbook.plans import jobs
 from tillbook.schema import DATA_COLUMNS, POSITION_COLUMNS
 from tillbook.session import job_folder
@@ -28,6 +29,7 @@ DEFAULT_RUN_TS = datetime(2024, 1, 1, 2, 0, 0)
 DEFAULT_CUSTOMER = "10001"
 DEFAULT_PRODUCT = "22011"
 DEFAULT_RANGE = (datetime(2023, 11, 1), datetime(2023, 12, 1))
+DEFAULT_REPORT_TIME = datetime(2023, 12, 10, 15, 30)
 DEFAULT_MONTH = date(2023, 11, 1)
 
 
@@ -282,7 +284,23 @@ def customer_total_quantity_sql(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def revenue_for_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.revenue_for_date_range(_facts(spark, data_dir), *DEFAULT_RANGE)
+    """Sales of one month, from the totals that a loaded warehouse keeps."""
+    wh = _loaded(spark, data_dir, "revenue_for_date_range")
+    return jobs.revenue_for_date_ranges(wh, [DateRange("month", *DEFAULT_RANGE)]).drop("range_name")
+
+
+def revenue_for_report_ranges(spark: SparkSession, data_dir: str, until: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
+    """The figures on top of a sales report: the day, month and year so far, and the last 7 and 365 days."""
+    midnight = datetime(until.year, until.month, until.day)
+    starts = {
+        "today": midnight,
+        "month_to_date": midnight.replace(day=1),
+        "year_to_date": midnight.replace(month=1, day=1),
+        "last_7_days": until - timedelta(days=7),
+        "last_365_days": until - timedelta(days=365),
+    }
+    wh = _loaded(spark, data_dir, "revenue_for_report_ranges")
+    return jobs.revenue_for_date_ranges(wh, [DateRange(name, start, until) for name, start in starts.items()])
 
 
 def product_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
