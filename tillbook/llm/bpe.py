@@ -229,21 +229,22 @@ def round_trip(docs: DataFrame, definition: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(definition)
-        for batch in batches:
-            packed = batch.column("ids").to_pylist()
+        for batch in tables.slices(batches, most=1 << 20):
+            packed = own.encode(tables.texts_of(batch))
             columns = [
                 pa.array([len(ids) // 4 for ids in packed], pa.int64()),
                 pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string()),
                 pa.array([hashlib.sha256(own.decode(ids).encode()).hexdigest() for ids in packed], pa.string()),
             ]
-            kept = [batch.column("ids")] if keep_ids else []
+            kept = [pa.array(packed, pa.binary())] if keep_ids else []
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *kept], names=names)
 
-    encoded = encode_texts(docs, definition, id_col, text_col)
-    kind = encoded.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * keep_ids
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
-    return encoded.mapInArrow(run, schema)
+    # One function does all: two in a row would take two Python workers, each with its own tokenizer, for every task.
+    return rows.mapInArrow(run, schema)
 
 
 def documents_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
