@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tillbook.operators import cleaning, profiling, star, summaries
 from tillbook.plans import jobs
 from tillbook.schema import DATA_COLUMNS, QUALITY_LOG_SCHEMA, RAW_SCHEMA
+from tillbook.session import STREAM_STATE_CONF
 from tillbook.sources.retail import null_nans
 from tillbook.sources.delta_tables import DeltaTable, added_up, merged_by
 from tillbook.sources.warehouse import Warehouse
@@ -132,3 +133,20 @@ def test_batches_are_merged_and_count_once(spark, scratch):
     assert dict(_rows(totals.current("004"))) == {"a": 5, **{f"b{i}": i for i in range(5)}}
     assert _rows(log.current()) == sorted([("a", 1)] * 7 + [(f"b{i}", i) for i in range(7)], key=str)
     assert [tag for tag, _ in wh.committed("log_merged")] == ["002", "005"]
+
+
+def test_stream_state_is_kept_on_disk_where_the_session_names_no_store(spark, scratch):
+    """The landed lines are made up; a session's own choice would stay."""
+    before = {key: spark.conf.get(key, None) for key in STREAM_STATE_CONF}
+    for key in before:
+        spark.conf.unset(key)
+    spark.createDataFrame(FIRST, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    streams = FeedStreams(spark, f"{scratch}/landing", Warehouse(spark, f"{scratch}/warehouse"), f"{scratch}/checkpoints")
+    try:
+        streams.start(raw_counters=False).process_available()
+        state = [p.stateOperators[0].customMetrics for p in streams.queries[0].recentProgress if p.numInputRows]
+        assert state and all(metrics["rocksdbPutCount"] > 0 for metrics in state)
+    finally:
+        streams.stop()
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
