@@ -150,3 +150,28 @@ def test_stream_state_is_kept_on_disk_where_the_session_names_no_store(spark, sc
         streams.stop()
         for key, value in before.items():
             spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def test_a_small_batch_opens_no_more_state_partitions_than_the_cores_need(spark, scratch):
+    """The landed lines are made up."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    spark.createDataFrame(FIRST, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    streams = FeedStreams(spark, f"{scratch}/landing", Warehouse(spark, f"{scratch}/warehouse"), f"{scratch}/checkpoints")
+    try:
+        streams.start(raw_counters=False).process_available()
+        state = [p.stateOperators[0].numShufflePartitions for p in streams.queries[0].recentProgress if p.numInputRows]
+        assert state == [2 * spark.sparkContext.defaultParallelism]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        streams.stop()
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_batches_that_name_the_same_keys_are_not_read_over_and_over(spark, scratch):
+    totals = DeltaTable(Warehouse(spark, scratch), "totals", T.StructType.fromDDL("k bigint, n bigint"), merged_by(["k"], *added_up("n")))
+    for i in range(6):
+        totals.add(spark.range(1000).selectExpr("id AS k", "1L AS n").coalesce(1), f"{i:03d}")
+        merged, single = totals._parts(None)
+        assert len(merged) + len(single) <= 3
+    assert {r.n for r in totals.current().collect()} == {6}
