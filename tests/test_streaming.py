@@ -169,7 +169,8 @@ def test_a_small_batch_opens_no_more_state_partitions_than_the_cores_need(spark,
 
 
 def test_batches_that_name_the_same_keys_are_not_read_over_and_over(spark, scratch):
-    totals = DeltaTable(Warehouse(spark, scratch), "totals", T.StructType.fromDDL("k bigint, n bigint"), merged_by(["k"], *added_up("n")))
+    schema = T.StructType.fromDDL("k bigint, n bigint")
+    totals = DeltaTable(Warehouse(spark, scratch), "totals", schema, merged_by(["k"], *added_up("n")), small_bytes=0)
     for i in range(6):
         totals.add(spark.range(1000).selectExpr("id AS k", "1L AS n").coalesce(1), f"{i:03d}")
         merged, single = totals._parts(None)
