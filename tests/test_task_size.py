@@ -1,6 +1,9 @@
-"""Settings that keep the work of one task small."""
+"""What keeps the work of one task small."""
+
+import re
 
 from tests.test_streaming import FIRST
+from tillbook.operators.behaviour import LINES_PER_PART, products_bought_together
 from tillbook.schema import RAW_SCHEMA
 from tillbook.sources.retail import read_retail_raw
 
@@ -19,3 +22,20 @@ def test_invoice_lines_are_read_in_small_splits_unless_the_session_has_its_own(s
         assert spark.conf.get(SPLIT) == "3m"
     finally:
         spark.conf.unset(SPLIT) if before is None else spark.conf.set(SPLIT, before)
+
+
+def test_pairs_of_products_are_counted_in_parts_that_follow_the_lines(spark):
+    facts = spark.createDataFrame([("1", "A"), ("1", "B"), ("1", "B"), ("2", "A"), ("2", "B"), ("2", "C")], "invoice_no string, stock_code string")
+    together = products_bought_together(facts, lines=40 * LINES_PER_PART)
+    plan = together._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(invoice_no#\d+, 40\)", plan)
+    assert re.search(r"hashpartitioning\(stock_code#\d+, other_code#\d+, 40\)", plan)
+    best = {(r.stock_code, r.rank): (r.other_code, r.baskets_together, r.share) for r in together.collect()}
+    assert best == {
+        ("A", 1): ("B", 2, 1.0),
+        ("A", 2): ("C", 1, 0.5),
+        ("B", 1): ("A", 2, 1.0),
+        ("B", 2): ("C", 1, 0.5),
+        ("C", 1): ("A", 1, 1.0),
+        ("C", 2): ("B", 1, 1.0),
+    }
